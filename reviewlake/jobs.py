@@ -8,10 +8,19 @@ return, and return the written rows read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewlake.operators import analytics, insights
-from reviewlake.sources.tables import read_table
+from reviewlake.functions.columns import WHITESPACE_RUN
+from reviewlake.operators import analytics, cleaning, dedup, insights, legacy, monitoring
+from reviewlake.operators import validation
+from reviewlake.plans import exports, ingest
+from reviewlake.plans.table import ReviewTable, existing_data_profile
+from reviewlake.schema import LOADED_SCHEMA, RECORD_KEY, REVIEW_COLUMNS
+from reviewlake.session import scratch_dir
+from reviewlake.sources.tables import read_table, table_path
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,3 +175,256 @@ def yearly_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.analysis_report(_reviews(spark, tables_dir))
+
+
+def existing_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return existing_data_profile(spark, table_path(tables_dir, "reviews"))
+
+
+# --- ad-hoc SQL ------------------------------------------------------------------------
+
+DEFAULT_AD_HOC_SQL = """
+SELECT review_year, count(*) AS reviews, round(avg(rating), 3) AS avg_rating,
+       count(DISTINCT asin) AS products
+FROM (SELECT *, year(date_from_unix_date(CAST(floor(`timestamp` / 86400000) AS INT)))
+                AS review_year
+      FROM {reviews} WHERE `timestamp` IS NOT NULL)
+GROUP BY review_year ORDER BY review_year
+"""
+
+
+def run_sql(spark: SparkSession, tables_dir: str, statement: str, **args) -> DataFrame:
+    """Run an analyst's Spark SQL statement; ``{reviews}`` (and any other stored table name
+    in braces) refers to that table, and ``args`` are bound as named parameters."""
+    names = [n for n in ("reviews", "landing_rows", "ingest_runs") if "{" + n + "}" in statement]
+    frames = {n: read_table(spark, tables_dir, n) for n in names}
+    return spark.sql(statement, args or None, **frames)
+
+
+def ad_hoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_sql(spark, tables_dir, DEFAULT_AD_HOC_SQL)
+
+
+# --- files and ledger ------------------------------------------------------------------
+
+
+def file_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup.file_fingerprints(read_table(spark, tables_dir, "landing_files"))
+
+
+def valid_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup.valid_files(read_table(spark, tables_dir, "landing_files"))
+
+
+def dedup_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup.dedup_files(
+        read_table(spark, tables_dir, "landing_files"), read_table(spark, tables_dir, "file_ledger")
+    )
+
+
+# Column names of the review table, as a landed CSV header must declare them.
+TABLE_HEADER = REVIEW_COLUMNS
+
+
+def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = read_table(spark, tables_dir, "landing_files")
+    strip = lambda x: F.regexp_replace(x, "^" + WHITESPACE_RUN + "|" + WHITESPACE_RUN + "$", "")
+    names = F.transform(F.split(F.col("first_line"), ","), strip)
+    expected = F.array(*[F.lit(c) for c in TABLE_HEADER])
+    return (
+        files.filter(F.col("file_name").endswith(".csv") & F.col("first_line").isNotNull())
+        .withColumn("column_names", names)
+        .select(
+            "path",
+            "size_bytes",
+            F.size("column_names").alias("column_count"),
+            "column_names",
+            (
+                (F.size(F.array_except("column_names", expected)) == 0)
+                & (F.size(F.array_except(expected, "column_names")) == 0)
+            ).alias("matches_table"),
+        )
+    )
+
+
+# --- records ---------------------------------------------------------------------------
+
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landing_rows")
+
+
+def _cleaned_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_landing_rows(_landed(spark, tables_dir), keep=["file_name", "row_no"])
+
+
+def dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup.dedup_records(_reviews(spark, tables_dir)).select(*REVIEW_COLUMNS)
+
+
+def existing_key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup.existing_key_overlap(_cleaned_batch(spark, tables_dir), _reviews(spark, tables_dir))
+
+
+def insert_new_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    batch = _cleaned_batch(spark, tables_dir).select("file_name", "row_no", *REVIEW_COLUMNS)
+    return dedup.insert_new_only(batch, _reviews(spark, tables_dir)).select(
+        "file_name", "row_no", *REVIEW_COLUMNS
+    )
+
+
+def reconcile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup.reconcile(_cleaned_batch(spark, tables_dir), _reviews(spark, tables_dir))
+
+
+def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_records(_landed(spark, tables_dir))
+
+
+def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split landed rows; write rejects to a reject table and return them read back."""
+    _, rejected = validation.split_valid(_landed(spark, tables_dir))
+    location = scratch_dir(spark, "quarantine")
+    rejected.write.mode("append").parquet(location)
+    return spark.read.parquet(location)
+
+
+def adapt_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.adapt_schema(_reviews(spark, tables_dir), _landed(spark, tables_dir))
+
+
+# --- legacy JSON lines -----------------------------------------------------------------
+
+
+def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legacy.malformed_lines(read_table(spark, tables_dir, "review_lines"))
+
+
+def convert_jsonl_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_table(spark, tables_dir, "review_lines")
+    result = ingest.convert_jsonl_to_csv(lines, scratch_dir(spark, "legacy-csv"))
+    return result.converted
+
+
+def _fresh_table(spark: SparkSession, label: str) -> ReviewTable:
+    name = f"reviewlake_{label}_{uuid.uuid4().hex[:10]}"
+    return ReviewTable(spark, scratch_dir(spark, label), name=name)
+
+
+def convert_and_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_table(spark, tables_dir, "review_lines")
+    table = _fresh_table(spark, "converted")
+    ingest.convert_and_ingest(spark, lines, scratch_dir(spark, "legacy-csv"), table)
+    return table.stored()
+
+
+# --- loads -----------------------------------------------------------------------------
+
+
+def ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = _fresh_table(spark, "ingest_csv")
+    ingest.ingest_csv(table, _landed(spark, tables_dir))
+    return table.stored()
+
+
+def bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = _fresh_table(spark, "bulk_load")
+    ingest.bulk_load(table, _landed(spark, tables_dir))
+    return table.stored().drop("images", "parent_asin")
+
+
+def ingest_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landing folder once into a table whose existing rows are the stored reviews."""
+    table = ReviewTable(
+        spark, scratch_dir(spark, "idempotent"), existing=_reviews(spark, tables_dir)
+    )
+    ingest.ingest_idempotent(
+        table,
+        read_table(spark, tables_dir, "landing_files"),
+        _landed(spark, tables_dir),
+        read_table(spark, tables_dir, "file_ledger"),
+        scratch_dir(spark, "ledger"),
+        scratch_dir(spark, "rejects"),
+    )
+    return table.stored()
+
+
+# --- run log ---------------------------------------------------------------------------
+
+
+def ingestion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.ingestion_metrics(read_table(spark, tables_dir, "ingest_runs"))
+
+
+def ingestion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append alerts to an alert table and return them read back."""
+    location = scratch_dir(spark, "alerts")
+    monitoring.ingestion_alerts(read_table(spark, tables_dir, "ingest_runs")).write.mode(
+        "append"
+    ).parquet(location)
+    return spark.read.parquet(location)
+
+
+# --- exports and maintenance -----------------------------------------------------------
+
+
+def ctas_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    name = f"reviewlake_processed_{uuid.uuid4().hex[:10]}"
+    return exports.save_table(
+        exports.processed(_reviews(spark, tables_dir)), name, scratch_dir(spark, "processed")
+    )
+
+
+def export_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = scratch_dir(spark, "tsv")
+    exports.export_tsv(_reviews(spark, tables_dir), folder)
+    return spark.read.text(folder).withColumnRenamed("value", "line")
+
+
+def summary_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    location = scratch_dir(spark, "summary")
+    exports.append_summary(_reviews(spark, tables_dir), location)
+    return spark.read.parquet(location).select("avg_rating", "total_reviews", "unique_products")
+
+
+def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    from reviewlake.schema import REVIEW_SCHEMA
+
+    folder = scratch_dir(spark, "partitioned")
+    exports.write_partitioned(_reviews(spark, tables_dir), folder)
+    schema = StructType(
+        REVIEW_SCHEMA.fields
+        + [StructField("review_year", IntegerType()), StructField("review_month", IntegerType())]
+    )
+    return exports.read_partitioned(spark, folder, schema).select(*schema.fieldNames())
+
+
+def materialized_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    location = scratch_dir(spark, "rollup")
+    exports.store_rollup(_reviews(spark, tables_dir), location)
+    return spark.read.parquet(location)
+
+
+def external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    suffix = uuid.uuid4().hex[:10]
+    return exports.declare_external_table(
+        spark,
+        f"reviewlake_reviews_raw_{suffix}",
+        f"reviewlake_reviews_external_{suffix}",
+        table_path(tables_dir, "reviews"),
+    )
+
+
+def migrate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register four stored tables in a fresh catalog database (over their files) and
+    migrate every table of that database to a new store."""
+    database = f"reviewlake_src_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in ["reviews", "landing_rows", "file_ledger", "ingest_runs"]:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet "
+            f"LOCATION '{table_path(tables_dir, name)}'"
+        )
+    return exports.migrate_tables(spark, database, scratch_dir(spark, "migrated"))
