@@ -428,3 +428,114 @@ def migrate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
             f"LOCATION '{table_path(tables_dir, name)}'"
         )
     return exports.migrate_tables(spark, database, scratch_dir(spark, "migrated"))
+
+
+# --- streams ---------------------------------------------------------------------------
+# Each stream job reads stored tables as file streams, runs until everything available is
+# processed (``availableNow``) and returns what its sinks hold.
+
+
+def stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewlake.streaming import messages
+    from reviewlake.streaming.sources import table_stream
+
+    root = scratch_dir(spark, "stream-messages")
+    messages.ingest_messages(
+        table_stream(spark, tables_dir, "review_messages"),
+        f"{root}/table",
+        f"{root}/quarantine",
+        f"{root}/checkpoint",
+    )
+    return spark.read.parquet(f"{root}/table").select(
+        *messages.IDENTITY, *LOADED_SCHEMA.fieldNames()
+    )
+
+
+def stream_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewlake.streaming import messages
+    from reviewlake.streaming.sources import table_stream
+
+    root = scratch_dir(spark, "stream-minutes")
+    messages.stream_minute_stats(
+        table_stream(spark, tables_dir, "review_messages"), f"{root}/partials", f"{root}/checkpoint"
+    )
+    return messages.minute_rollup(spark.read.parquet(f"{root}/partials"))
+
+
+def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewlake.streaming import messages
+    from reviewlake.streaming.sources import table_stream
+
+    root = scratch_dir(spark, "stream-alerts")
+    messages.stream_alerts(
+        table_stream(spark, tables_dir, "review_messages"),
+        f"{root}/features",
+        f"{root}/alerts",
+        f"{root}/checkpoint",
+    )
+    return spark.read.parquet(f"{root}/alerts")
+
+
+def _file_stream_job(spark: SparkSession, tables_dir: str, label: str, events: bool) -> DataFrame:
+    from reviewlake.streaming import files as file_streams
+    from reviewlake.streaming.sources import table_stream
+
+    root = scratch_dir(spark, label)
+    table = ReviewTable(spark, f"{root}/table", existing=_reviews(spark, tables_dir))
+    landed = _landed(spark, tables_dir)
+    common = dict(
+        rows_for=lambda files: landed,
+        ledger_existing=read_table(spark, tables_dir, "file_ledger"),
+        ledger_location=f"{root}/ledger",
+        quarantine_location=f"{root}/rejects",
+        checkpoint=f"{root}/checkpoint",
+    )
+    if events:
+        file_streams.stream_event_loads(
+            table,
+            table_stream(spark, tables_dir, "file_events"),
+            read_table(spark, tables_dir, "landing_files"),
+            **common,
+        )
+    else:
+        file_streams.stream_file_loads(
+            table, table_stream(spark, tables_dir, "landing_files"), **common
+        )
+    return table.stored()
+
+
+def stream_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _file_stream_job(spark, tables_dir, "stream-files", events=False)
+
+
+def stream_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The polling load in its process-what-is-there-and-stop mode (same checkpoint rules)."""
+    return _file_stream_job(spark, tables_dir, "stream-incremental", events=False)
+
+
+def stream_file_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _file_stream_job(spark, tables_dir, "stream-events", events=True)
+
+
+def stream_batch_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch landing files, then the message stream, feed one table; then its summary."""
+    from reviewlake.streaming import files as file_streams
+    from reviewlake.streaming.sources import table_stream
+
+    root = scratch_dir(spark, "stream-batch-union")
+    table = ReviewTable(spark, f"{root}/table", existing=_reviews(spark, tables_dir))
+    ingest.ingest_idempotent(
+        table,
+        read_table(spark, tables_dir, "landing_files"),
+        _landed(spark, tables_dir),
+        read_table(spark, tables_dir, "file_ledger"),
+        f"{root}/ledger",
+        f"{root}/rejects",
+    )
+    file_streams.stream_new_keys(
+        table, table_stream(spark, tables_dir, "review_messages"), f"{root}/checkpoint"
+    )
+    exports.append_summary(table.current(), f"{root}/summary")
+    return spark.read.parquet(f"{root}/summary").select(
+        "avg_rating", "total_reviews", "unique_products"
+    )
