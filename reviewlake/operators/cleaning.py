@@ -172,3 +172,64 @@ def message_record_columns(record: Column) -> dict[str, Column]:
         "helpful_vote": integer("helpful_vote"),
         "verified_purchase": F.coalesce(verified, F.lit(0)).cast("int"),
     }
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same cleaning over a view named ``landing_rows``, used by the
+# test-suite.  ``LANDED_CLEAN_CTE`` is shared by the statements of other jobs.
+# ---------------------------------------------------------------------------------------
+
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _num_sql(c: str) -> str:
+    return (
+        f"coalesce(CASE WHEN regexp_full_match(trim({c}), '{_NUM}') "
+        f"THEN TRY_CAST(trim({c}) AS DOUBLE) END, 0.0)"
+    )
+
+
+def _int_sql(c: str) -> str:
+    return (
+        f"coalesce(CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') "
+        f"THEN TRY_CAST(trim({c}) AS BIGINT) "
+        f"WHEN regexp_full_match(trim({c}), '{_NUM}') "
+        f"THEN TRY_CAST(trunc(TRY_CAST(trim({c}) AS DOUBLE)) AS BIGINT) END, 0)"
+    )
+
+
+_DATE_SQL = """(DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER))"""
+
+LANDED_CLEAN_CTE = f"""
+clean AS (
+  SELECT file_name, row_no,
+         {_num_sql('rating')} AS rating,
+         coalesce(title, '') AS title, coalesce(text, '') AS text,
+         coalesce(images, '') AS images, coalesce(asin, '') AS asin,
+         coalesce(parent_asin, '') AS parent_asin, coalesce(user_id, '') AS user_id,
+         {_int_sql('"timestamp"')} AS "timestamp",
+         {_int_sql('helpful_vote')} AS helpful_vote,
+         CAST(CASE WHEN lower(trim(verified_purchase)) IN ('true', 't', 'yes', 'y', '1')
+                   THEN 1 ELSE 0 END AS INTEGER) AS verified_purchase
+  FROM landing_rows),
+dated AS (
+  SELECT *, {_DATE_SQL} AS review_date FROM clean)
+"""
+
+INGEST_CSV_SQL = f"""
+WITH {LANDED_CLEAN_CTE}
+SELECT rating, title, text, images, asin, parent_asin, user_id, "timestamp", helpful_vote,
+       verified_purchase, review_date, CAST(year(review_date) AS INTEGER) AS review_year,
+       CAST(month(review_date) AS INTEGER) AS review_month
+FROM dated
+"""
+
+BULK_LOAD_SQL = f"""
+WITH {LANDED_CLEAN_CTE}
+SELECT CAST(trim(l.rating) AS DOUBLE) AS rating, d.title, d.text, d.asin, d.user_id,
+       d."timestamp", d.helpful_vote, d.verified_purchase, d.review_date,
+       CAST(year(d.review_date) AS INTEGER) AS review_year,
+       CAST(month(d.review_date) AS INTEGER) AS review_month
+FROM dated d JOIN landing_rows l USING (file_name, row_no)
+WHERE regexp_full_match(trim(l.rating), '{_NUM}')
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake.operators.cleaning import LANDED_CLEAN_CTE
 from reviewlake.schema import RECORD_KEY
 
 VALID_SUFFIXES = (".csv", ".json", ".jsonl")
@@ -198,3 +199,92 @@ def reconcile(batch: DataFrame, reviews: DataFrame) -> DataFrame:
         (F.col("source_keys") - F.col("loaded_keys")).alias("missing_keys"),
         "duplicated_keys",
     )
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same results over views named after the stored tables, used by
+# the test-suite.
+# ---------------------------------------------------------------------------------------
+
+_STORED_KEYS = """stored AS (
+  SELECT asin, "timestamp", user_id, count(*) AS n FROM reviews
+  WHERE asin IS NOT NULL AND "timestamp" IS NOT NULL AND user_id IS NOT NULL
+  GROUP BY ALL)"""
+
+VALID_FILES_SQL = """
+SELECT path, file_name, size_bytes, modified_at FROM landing_files
+WHERE (suffix(file_name, '.csv') OR suffix(file_name, '.json') OR suffix(file_name, '.jsonl'))
+  AND size_bytes > 0
+"""
+
+FILE_FINGERPRINTS_SQL = """
+SELECT path, file_name AS name, size_bytes AS size, lower(etag) AS checksum, modified_at
+FROM landing_files
+"""
+
+DEDUP_FILES_SQL = """
+WITH v AS (
+  SELECT * FROM landing_files
+  WHERE (suffix(file_name, '.csv') OR suffix(file_name, '.json') OR suffix(file_name, '.jsonl'))
+    AND size_bytes > 0),
+r AS (
+  SELECT v.*, row_number() OVER (PARTITION BY lower(etag) ORDER BY modified_at, path) AS rk,
+         lower(etag) IN (SELECT lower(checksum) FROM file_ledger WHERE status = 'success') AS known
+  FROM v)
+SELECT path, file_name, etag,
+       (known OR rk > 1) AS is_duplicate,
+       CASE WHEN known THEN 'known_checksum' WHEN rk > 1 THEN 'repeat_in_batch' END AS reason
+FROM r
+"""
+
+INSERT_NEW_ONLY_SQL = f"""
+WITH {LANDED_CLEAN_CTE}, {_STORED_KEYS}
+SELECT c.file_name, c.row_no, c.rating, c.title, c.text, c.images, c.asin, c.parent_asin,
+       c.user_id, c."timestamp", c.helpful_vote, c.verified_purchase
+FROM clean c ANTI JOIN stored s
+  ON c.asin = s.asin AND c."timestamp" = s."timestamp" AND c.user_id = s.user_id
+"""
+
+EXISTING_KEY_OVERLAP_SQL = f"""
+WITH {LANDED_CLEAN_CTE}, {_STORED_KEYS},
+fk AS (SELECT DISTINCT file_name, asin, "timestamp", user_id FROM clean),
+hits AS (
+  SELECT fk.file_name, sum(s.n) AS h FROM fk
+  JOIN stored s ON fk.asin = s.asin AND fk."timestamp" = s."timestamp" AND fk.user_id = s.user_id
+  GROUP BY fk.file_name),
+rows AS (SELECT file_name, count(*) AS n FROM clean GROUP BY file_name)
+SELECT rows.file_name, rows.n::BIGINT AS batch_rows, coalesce(h, 0)::BIGINT AS stored_hits,
+       coalesce(h, 0) > 0 AS is_duplicate,
+       CASE WHEN coalesce(h, 0) > 0 THEN 'records already exist' END AS reason
+FROM rows LEFT JOIN hits USING (file_name)
+"""
+
+RECONCILE_LOAD_SQL = f"""
+WITH {LANDED_CLEAN_CTE}, {_STORED_KEYS},
+fk AS (SELECT DISTINCT file_name, asin, "timestamp", user_id FROM clean),
+k AS (
+  SELECT fk.file_name, count(*) AS source_keys,
+         count(*) FILTER (WHERE s.n >= 1) AS loaded_keys,
+         count(*) FILTER (WHERE s.n >= 2) AS duplicated_keys
+  FROM fk LEFT JOIN stored s
+    ON fk.asin = s.asin AND fk."timestamp" = s."timestamp" AND fk.user_id = s.user_id
+  GROUP BY fk.file_name),
+rows AS (SELECT file_name, count(*) AS n FROM clean GROUP BY file_name)
+SELECT rows.file_name, rows.n::BIGINT AS source_rows, source_keys::BIGINT AS source_keys,
+       loaded_keys::BIGINT AS loaded_keys, (source_keys - loaded_keys)::BIGINT AS missing_keys,
+       duplicated_keys::BIGINT AS duplicated_keys
+FROM rows LEFT JOIN k USING (file_name)
+"""
+
+SOURCE_PROFILE_SQL = """
+WITH n AS (
+  SELECT path, size_bytes,
+         list_transform(string_split(first_line, ','),
+                        lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS names
+  FROM landing_files WHERE suffix(file_name, '.csv') AND first_line IS NOT NULL)
+SELECT path, size_bytes, CAST(len(names) AS INTEGER) AS column_count, names AS column_names,
+       list_sort(list_distinct(names)) = list_sort(['rating', 'title', 'text', 'images', 'asin',
+         'parent_asin', 'user_id', 'timestamp', 'helpful_vote', 'verified_purchase'])
+         AS matches_table
+FROM n
+"""

@@ -156,3 +156,16 @@ def legacy_to_reviews(converted: DataFrame) -> DataFrame:
     return out.withColumns(
         {"review_date": d, "review_year": F.year(d), "review_month": F.month(d)}
     )
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statement of the malformed-line report over a view named ``review_lines``
+# (test-suite).  DuckDB's JSON reader rejects a byte-order mark and trailing text.
+# ---------------------------------------------------------------------------------------
+
+MALFORMED_LINES_SQL = """
+SELECT file_name, line_no, line FROM review_lines
+WHERE NOT regexp_full_match(line, '[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]*')
+  AND coalesce(json_type(CASE WHEN json_valid(line) THEN line END), '') != 'OBJECT'
+
+"""

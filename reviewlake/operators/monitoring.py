@@ -79,3 +79,42 @@ def ingestion_alerts(
         F.col("finished_at").alias("at"),
     )
     return days.unionByName(slow)
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same results over a view named ``ingest_runs`` (test-suite).
+# ---------------------------------------------------------------------------------------
+
+_DAY = "CAST(timezone('UTC', started_at) AS DATE)"
+
+INGESTION_METRICS_SQL = f"""
+SELECT {_DAY} AS day, count(*)::BIGINT AS runs,
+       count(*) FILTER (WHERE status = 'success')::BIGINT AS succeeded,
+       count(*) FILTER (WHERE status = 'failed')::BIGINT AS failed,
+       count(*) FILTER (WHERE status = 'skipped_duplicate')::BIGINT AS skipped,
+       count(*) FILTER (WHERE status = 'running')::BIGINT AS running,
+       CAST(count(*) FILTER (WHERE status = 'failed') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE status IN ('success', 'failed', 'skipped_duplicate')), 0)
+         AS error_rate,
+       sum(rows_loaded)::BIGINT AS rows_loaded, sum(bytes_read)::BIGINT AS bytes_read,
+       avg(duration_s) AS avg_duration_s, max(duration_s) AS max_duration_s,
+       quantile_cont(duration_s, 0.95) AS p95_duration_s,
+       CAST(sum(rows_loaded) AS DOUBLE)
+         / nullif(sum(duration_s) FILTER (WHERE status = 'success') / 60.0, 0) AS rows_per_minute
+FROM ingest_runs GROUP BY 1 ORDER BY 1
+"""
+
+INGESTION_ALERTS_SQL = f"""
+WITH d AS (
+  SELECT {_DAY} AS day,
+         CAST(count(*) FILTER (WHERE status = 'failed') AS DOUBLE)
+           / nullif(count(*) FILTER (WHERE status IN ('success', 'failed', 'skipped_duplicate')), 0)
+           AS rate
+  FROM ingest_runs GROUP BY 1)
+SELECT 'high_error_rate' AS alert_type, strftime(day, '%Y-%m-%d') AS subject,
+       'warning' AS severity, rate AS value, CAST(day AS TIMESTAMP) AS at
+FROM d WHERE rate > 0.05
+UNION ALL
+SELECT 'slow_file', CAST(run_id AS VARCHAR), 'warning', duration_s, timezone('UTC', finished_at)
+FROM ingest_runs WHERE duration_s > 600
+"""

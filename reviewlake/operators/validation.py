@@ -70,3 +70,31 @@ def split_valid(landing_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         *landing_rows.columns, F.array_join("_errors", ",").alias("reasons")
     )
     return accepted, rejected
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same rules over a view named ``landing_rows`` (test-suite).
+# ---------------------------------------------------------------------------------------
+
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_RULES_SQL = f"""
+list_filter([
+  CASE WHEN asin IS NULL OR regexp_full_match(asin, '\\s*') THEN 'asin_missing' END,
+  CASE WHEN user_id IS NULL OR regexp_full_match(user_id, '\\s*') THEN 'user_id_missing' END,
+  CASE WHEN "timestamp" IS NULL OR NOT regexp_full_match(trim("timestamp"), '{_NUM}')
+            OR TRY_CAST(trim("timestamp") AS DOUBLE) <= 0 THEN 'timestamp_invalid' END,
+  CASE WHEN rating IS NULL OR NOT regexp_full_match(trim(rating), '{_NUM}')
+            OR NOT (TRY_CAST(trim(rating) AS DOUBLE) BETWEEN 1 AND 5) THEN 'rating_invalid' END,
+  CASE WHEN helpful_vote IS NOT NULL AND (NOT regexp_full_match(trim(helpful_vote), '{_NUM}')
+            OR TRY_CAST(trim(helpful_vote) AS DOUBLE) < 0) THEN 'helpful_vote_invalid' END
+], lambda x: x IS NOT NULL)"""
+
+VALIDATE_RECORDS_SQL = f"""
+SELECT file_name, row_no, {_RULES_SQL} AS errors FROM landing_rows
+"""
+
+QUARANTINE_SQL = f"""
+SELECT * EXCLUDE (e), array_to_string(e, ',') AS reasons
+FROM (SELECT *, {_RULES_SQL} AS e FROM landing_rows)
+WHERE len(e) > 0
+"""

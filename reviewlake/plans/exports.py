@@ -37,7 +37,9 @@ def processed(reviews: DataFrame) -> DataFrame:
         F.when(F.col("verified_purchase") == 1, 1).otherwise(0).cast("int").alias(
             "verified_purchase"
         ),
-        utc_datetime_text(F.floor(F.col("timestamp") / 1000)).alias("review_date"),
+        F.when(
+            F.col("timestamp").isNotNull(), utc_datetime_text(F.floor(F.col("timestamp") / 1000))
+        ).alias("review_date"),
     )
 
 
@@ -189,3 +191,17 @@ def migrate_tables(
     if not reports:
         return spark.createDataFrame([], "table_name string, source_rows bigint, migrated_rows bigint")
     return reduce(DataFrame.unionByName, reports)
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the processed copy and the TSV lines over a view named ``reviews``
+# (test-suite).
+# ---------------------------------------------------------------------------------------
+
+CTAS_PROCESSED_SQL = """
+SELECT rating, title, text, asin, user_id, "timestamp", helpful_vote,
+       CAST(CASE WHEN verified_purchase = 1 THEN 1 ELSE 0 END AS INTEGER) AS verified_purchase,
+       strftime(make_timestamp(CAST(floor("timestamp" / 1000) AS BIGINT) * 1000000),
+                '%Y-%m-%d %H:%M:%S') AS review_date
+FROM reviews WHERE rating IS NOT NULL
+"""

@@ -228,3 +228,29 @@ def upsert_records(table: ReviewTable, batch_rows: DataFrame, staging: str) -> D
         .parquet(table.location)
     )
     return table.stored()
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statement of the rows a replay-safe load appends, over views named after the
+# stored tables (test-suite).  The streaming loads must end with the same rows.
+# ---------------------------------------------------------------------------------------
+
+INGEST_IDEMPOTENT_SQL = f"""
+WITH cand AS (
+  SELECT * FROM landing_files
+  WHERE suffix(file_name, '.csv') AND size_bytes > 0
+    AND lower(etag) NOT IN (SELECT lower(checksum) FROM file_ledger WHERE status = 'success')
+  QUALIFY row_number() OVER (PARTITION BY lower(etag) ORDER BY path) = 1),
+{cleaning.LANDED_CLEAN_CTE.replace("FROM landing_rows)", "FROM landing_rows WHERE file_name IN (SELECT file_name FROM cand))")},
+ok AS (
+  SELECT * FROM dated
+  WHERE asin != '' AND user_id != '' AND "timestamp" > 0 AND rating BETWEEN 1 AND 5
+  QUALIFY row_number() OVER (PARTITION BY asin, "timestamp", user_id
+                             ORDER BY helpful_vote DESC, text DESC, title DESC) = 1)
+SELECT rating, title, text, images, asin, parent_asin, user_id, "timestamp", helpful_vote,
+       verified_purchase, review_date, CAST(year(review_date) AS INTEGER) AS review_year,
+       CAST(month(review_date) AS INTEGER) AS review_month
+FROM ok ANTI JOIN (SELECT asin, "timestamp", user_id FROM reviews
+                   WHERE asin IS NOT NULL AND "timestamp" IS NOT NULL AND user_id IS NOT NULL) s
+  ON ok.asin = s.asin AND ok."timestamp" = s."timestamp" AND ok.user_id = s.user_id
+"""
