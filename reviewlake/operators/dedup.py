@@ -212,13 +212,15 @@ _STORED_KEYS = """stored AS (
   GROUP BY ALL)"""
 
 VALID_FILES_SQL = """
-SELECT path, file_name, size_bytes, modified_at FROM landing_files
+SELECT path, file_name, size_bytes, timezone('UTC', modified_at) AS modified_at
+FROM landing_files
 WHERE (suffix(file_name, '.csv') OR suffix(file_name, '.json') OR suffix(file_name, '.jsonl'))
   AND size_bytes > 0
 """
 
 FILE_FINGERPRINTS_SQL = """
-SELECT path, file_name AS name, size_bytes AS size, lower(etag) AS checksum, modified_at
+SELECT path, file_name AS name, size_bytes AS size, lower(etag) AS checksum,
+       timezone('UTC', modified_at) AS modified_at
 FROM landing_files
 """
 
