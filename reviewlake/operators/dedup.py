@@ -129,8 +129,29 @@ def stored_keys(reviews: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:
     return reviews.select(*key).dropna(how="any", subset=key)
 
 
-def insert_new_only(batch: DataFrame, reviews: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:
-    """Batch rows whose key is not yet stored (all repeats within the batch are kept)."""
+def insert_new_only(
+    batch: DataFrame,
+    reviews: DataFrame,
+    key: list[str] = RECORD_KEY,
+    partition_col: str | None = None,
+) -> DataFrame:
+    """Batch rows whose key is not yet stored (all repeats within the batch are kept).
+
+    ``partition_col`` names a column derived from the key on both sides (``review_year``
+    of a table partitioned by it); adding it to the join keys does not change the result
+    but lets Spark prune stored partitions the batch cannot match (dynamic partition
+    pruning), so a load reads only the years it touches.
+    """
+    if partition_col and partition_col in batch.columns and partition_col in reviews.columns:
+        keys = [*key, partition_col]
+        years = batch.select(partition_col).distinct()
+        # A semi join on the partition column is prunable at runtime; the anti join is not.
+        stored = (
+            reviews.select(*keys)
+            .dropna(how="any", subset=keys)
+            .join(years, partition_col, "left_semi")
+        )
+        return batch.join(stored, keys, "left_anti")
     return batch.join(stored_keys(reviews, key), key, "left_anti")
 
 

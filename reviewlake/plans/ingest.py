@@ -139,7 +139,9 @@ def plan_idempotent_batch(
     )
     accepted = cleaned.filter(F.col("_reasons") == "").drop("_reasons")
     best = dedup.keep_best_per_key(accepted)
-    new = dedup.insert_new_only(best, current).select(*LOADED_SCHEMA.fieldNames())
+    new = dedup.insert_new_only(best, current, partition_col="review_year").select(
+        *LOADED_SCHEMA.fieldNames()
+    )
     return load, cleaned.drop("_reasons"), rejected, new
 
 

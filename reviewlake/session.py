@@ -13,10 +13,13 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder set in ``spark.checkpoint.dir`` (session conf or SparkContext)."""
+    """The shared folder set in ``spark.checkpoint.dir``, or else the SparkContext's
+    checkpoint folder (``sc.setCheckpointDir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
@@ -33,4 +36,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make RDD/Dataset ``checkpoint()`` use the shared folder from the session conf."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+        sc.setCheckpointDir(checkpoint_root(spark))

@@ -142,7 +142,9 @@ def stream_new_keys(
         first = dedup.keep_best_per_key(
             cleaned, [F.col("msg_time").asc(), F.col("msg_partition").asc(), F.col("msg_offset").asc()]
         )
-        new = dedup.insert_new_only(first, table.current()).select(*LOADED_SCHEMA.fieldNames())
+        new = dedup.insert_new_only(first, table.current(), partition_col="review_year").select(
+            *LOADED_SCHEMA.fieldNames()
+        )
         table.append(new.checkpoint(eager=True))
 
     parsed = dedup_redeliveries(parse_messages(messages), delay)

@@ -44,7 +44,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reviewlake-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlake-ckpt-"))
     yield session
     session.stop()
 
