@@ -87,3 +87,18 @@ def test_csv_headers_in_other_order_combine_by_name(spark):
     )
     actual = sorted((r["file_name"], r["row_no"], *[norm(r[c]) for c in cols]) for r in got)
     assert actual == expected
+
+
+def test_converted_csv_reads_back_unchanged(spark):
+    from reviewlake.operators import legacy
+    from reviewlake.plans import ingest
+    from reviewlake.schema import LEGACY_COLUMNS
+    from reviewlake.sources.tables import read_table
+
+    lines = read_table(spark, tables_dir("odd"), "review_lines")
+    folder = tempfile.mkdtemp(prefix="legacy-csv-")
+    result = ingest.convert_jsonl_to_csv(lines, folder + "/out")
+    back = ingest.read_converted_csv(spark, folder + "/out")
+    expected = legacy.convert_lines(lines).select(*LEGACY_COLUMNS)
+    assert result.rows_written == expected.count() == back.count()
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
