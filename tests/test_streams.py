@@ -86,3 +86,11 @@ def test_minute_rollup_equals_batch(spark):
         messages.minute_partials(messages.dedup_redeliveries(messages.parse_messages(raw)))
     ).collect()
     assert_same_rows(got, [tuple(r) for r in batch])
+
+
+def test_message_stream_matches_duckdb(spark):
+    for folder in ["sf0.01", "odd"]:
+        d = tables_dir(folder)
+        got = jobs.stream_messages(spark, d).collect()
+        expected = duck(d).sql(messages.STREAM_MESSAGES_SQL).fetchall()
+        assert_same_rows(got, expected)
