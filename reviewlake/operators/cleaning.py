@@ -233,3 +233,25 @@ SELECT CAST(trim(l.rating) AS DOUBLE) AS rating, d.title, d.text, d.asin, d.user
 FROM dated d JOIN landing_rows l USING (file_name, row_no)
 WHERE regexp_full_match(trim(l.rating), '{_NUM}')
 """
+
+ADAPT_SCHEMA_SQL = f"""
+SELECT rating, title, text, images, asin, parent_asin, user_id, "timestamp", helpful_vote,
+       verified_purchase, CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS row_no
+FROM reviews
+UNION ALL
+SELECT CASE WHEN regexp_full_match(trim(rating), '{_NUM}') THEN TRY_CAST(trim(rating) AS DOUBLE) END,
+       title, text, images, asin, parent_asin, user_id,
+       CASE WHEN regexp_full_match(trim("timestamp"), '[+-]?[0-9]+') THEN TRY_CAST(trim("timestamp") AS BIGINT)
+            WHEN regexp_full_match(trim("timestamp"), '{_NUM}')
+             AND TRY_CAST(trim("timestamp") AS DOUBLE) = floor(TRY_CAST(trim("timestamp") AS DOUBLE))
+            THEN TRY_CAST(TRY_CAST(trim("timestamp") AS DOUBLE) AS BIGINT) END,
+       CASE WHEN regexp_full_match(trim(helpful_vote), '[+-]?[0-9]+') THEN TRY_CAST(trim(helpful_vote) AS BIGINT)
+            WHEN regexp_full_match(trim(helpful_vote), '{_NUM}')
+             AND TRY_CAST(trim(helpful_vote) AS DOUBLE) = floor(TRY_CAST(trim(helpful_vote) AS DOUBLE))
+            THEN TRY_CAST(TRY_CAST(trim(helpful_vote) AS DOUBLE) AS BIGINT) END,
+       CAST(CASE WHEN lower(trim(verified_purchase)) IN ('true', 't', 'yes', 'y', '1') THEN 1
+                 WHEN lower(trim(verified_purchase)) IN ('false', 'f', 'no', 'n', '0') THEN 0
+            END AS INTEGER),
+       file_name, row_no
+FROM landing_rows
+"""

@@ -205,3 +205,31 @@ SELECT rating, title, text, asin, user_id, "timestamp", helpful_vote,
                 '%Y-%m-%d %H:%M:%S') AS review_date
 FROM reviews WHERE rating IS NOT NULL
 """
+
+EXPORT_TSV_SQL = r"""
+SELECT concat_ws(chr(9),
+  coalesce(CAST(rating AS VARCHAR), ''),
+  coalesce(replace(replace(replace(replace(title, '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), ''),
+  coalesce(replace(replace(replace(replace(text, '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), ''),
+  coalesce(replace(replace(replace(replace(asin, '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), ''),
+  coalesce(replace(replace(replace(replace(user_id, '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), ''),
+  coalesce(CAST("timestamp" AS VARCHAR), ''),
+  coalesce(CAST(helpful_vote AS VARCHAR), ''),
+  CASE WHEN verified_purchase = 1 THEN '1' ELSE '0' END) AS line
+FROM reviews WHERE rating IS NOT NULL
+"""
+
+WRITE_PARTITIONED_SQL = """
+SELECT *, CAST(year(DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER)) AS INTEGER)
+            AS review_year,
+          CAST(month(DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER)) AS INTEGER)
+            AS review_month
+FROM reviews
+"""
+
+EXTERNAL_TABLE_SQL = """
+SELECT CAST(rating AS FLOAT) AS rating, title, text, asin, user_id, "timestamp",
+       TRY_CAST(helpful_vote AS INTEGER) AS helpful_vote,
+       CASE verified_purchase WHEN 1 THEN true WHEN 0 THEN false END AS verified_purchase
+FROM reviews
+"""

@@ -16,11 +16,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.plans.ingest import LEDGER_COLUMNS, _ledger, plan_idempotent_batch
+from reviewlake.plans.ingest import (
+    INGEST_IDEMPOTENT_SQL,
+    LEDGER_COLUMNS,
+    _ledger,
+    plan_idempotent_batch,
+)
 from reviewlake.plans.table import ReviewTable
 from reviewlake.session import ensure_checkpoint_dir
 from reviewlake.streaming.messages import (
     IDENTITY,
+    STREAM_MESSAGES_SQL,
     _trigger,
     clean_messages,
     dedup_redeliveries,
@@ -152,6 +158,34 @@ def stream_new_keys(
     _trigger(writer, available_now, None).start().awaitTermination()
 
 
+# ---------------------------------------------------------------------------------------
+# DuckDB statement of the summary after the stream/batch union, over views named after
+# the stored tables (test-suite).
+# ---------------------------------------------------------------------------------------
+
+STREAM_BATCH_UNION_SQL = f"""
+WITH ing AS (SELECT * FROM ({INGEST_IDEMPOTENT_SQL}) x),
+base AS (
+  SELECT rating, asin, "timestamp", user_id FROM reviews
+  UNION ALL SELECT rating, asin, "timestamp", user_id FROM ing),
+msg AS (
+  SELECT s.*, t.msg_time FROM ({STREAM_MESSAGES_SQL}) s
+  JOIN (SELECT DISTINCT ON (topic, msg_partition, msg_offset)
+               topic, msg_partition, msg_offset, msg_time FROM review_messages) t
+    USING (topic, msg_partition, msg_offset)),
+new AS (
+  SELECT msg.* FROM msg ANTI JOIN (
+    SELECT asin, "timestamp", user_id FROM base
+    WHERE asin IS NOT NULL AND "timestamp" IS NOT NULL AND user_id IS NOT NULL) b
+    ON msg.asin = b.asin AND msg."timestamp" = b."timestamp" AND msg.user_id = b.user_id
+  QUALIFY row_number() OVER (PARTITION BY msg.asin, msg."timestamp", msg.user_id
+                             ORDER BY msg_time, msg_partition, msg_offset) = 1),
+final AS (SELECT rating, asin FROM base UNION ALL SELECT rating, asin FROM new)
+SELECT avg(rating) AS avg_rating, count(*)::BIGINT AS total_reviews,
+       count(DISTINCT asin)::BIGINT AS unique_products
+FROM final WHERE rating IS NOT NULL
+"""
+
 __all__ = [
     "IDENTITY",
     "load_files_batch",

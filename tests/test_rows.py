@@ -40,3 +40,20 @@ def test_matches_duckdb(spark, folder, name, sql):
     got = getattr(jobs, name)(spark, d).collect()
     expected = duck(d).sql(sql).fetchall()
     assert_same_rows(got, expected)
+
+
+MORE = [
+    ("adapt_schema", cleaning.ADAPT_SCHEMA_SQL),
+    ("export_tsv", exports.EXPORT_TSV_SQL),
+    ("write_partitioned", exports.WRITE_PARTITIONED_SQL),
+    ("external_table", exports.EXTERNAL_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_match_duckdb(spark, folder, name, sql):
+    d = tables_dir(folder)
+    got = getattr(jobs, name)(spark, d).collect()
+    expected = duck(d).sql(sql).fetchall()
+    assert_same_rows(got, expected)

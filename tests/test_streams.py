@@ -94,3 +94,19 @@ def test_message_stream_matches_duckdb(spark):
         got = jobs.stream_messages(spark, d).collect()
         expected = duck(d).sql(messages.STREAM_MESSAGES_SQL).fetchall()
         assert_same_rows(got, expected)
+
+
+def test_minute_stats_match_duckdb(spark):
+    for folder in ["sf0.01", "odd"]:
+        d = tables_dir(folder)
+        got = jobs.stream_minute_stats(spark, d).collect()
+        expected = duck(d).sql(messages.STREAM_MINUTE_STATS_SQL).fetchall()
+        assert_same_rows(got, expected)
+
+
+def test_stream_batch_union_matches_duckdb(spark):
+    for folder in ["sf0.01", "odd"]:
+        d = tables_dir(folder)
+        got = jobs.stream_batch_union(spark, d).collect()
+        expected = duck(d).sql(file_streams.STREAM_BATCH_UNION_SQL).fetchall()
+        assert_same_rows(got, expected)
