@@ -193,6 +193,17 @@ GROUP BY review_year ORDER BY review_year
 """
 
 
+# The default statement's result in DuckDB SQL over a view named ``reviews`` (test-suite).
+YEARLY_SUMMARY_SQL = """
+SELECT review_year, count(*)::BIGINT AS reviews, round(avg(rating), 3) AS avg_rating,
+       count(DISTINCT asin)::BIGINT AS products
+FROM (SELECT *, CAST(year(DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER))
+                     AS INTEGER) AS review_year
+      FROM reviews WHERE "timestamp" IS NOT NULL)
+GROUP BY review_year ORDER BY review_year
+"""
+
+
 def run_sql(spark: SparkSession, tables_dir: str, statement: str, **args) -> DataFrame:
     """Run an analyst's Spark SQL statement; ``{reviews}`` (and any other stored table name
     in braces) refers to that table, and ``args`` are bound as named parameters."""
