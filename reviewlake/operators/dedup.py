@@ -10,7 +10,7 @@ a large share of rows does not concentrate one join key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.cleaning import LANDED_CLEAN_CTE
@@ -65,18 +65,20 @@ def dedup_files(
     reason is 'known_checksum' (ledger success), else 'repeat_in_batch' when another valid
     file with the same checksum comes first by (modified_at, path), else NULL.
     """
-    valid = files.filter(has_suffix(F.col("file_name"), suffixes) & (F.col("size_bytes") > 0))
+    valid = files.filter(
+        has_suffix(F.col("file_name"), suffixes) & (F.col("size_bytes") > 0)
+    ).withColumn("_sum", F.lower("etag"))
     known = known_checksums(ledger)
-    first = F.row_number().over(
-        Window.partitionBy(F.lower("etag")).orderBy(F.col("modified_at"), F.col("path"))
+    first = valid.groupBy("_sum").agg(
+        F.min(F.struct("modified_at", "path"))["path"].alias("_first_path")
     )
     flagged = (
-        valid.join(known, F.lower(valid["etag"]) == known["_known"], "left")
-        .withColumn("_rank", first)
+        valid.join(known, valid["_sum"] == known["_known"], "left")
+        .join(first, "_sum")
         .withColumn(
             "reason",
             F.when(F.col("_known").isNotNull(), F.lit("known_checksum")).when(
-                F.col("_rank") > 1, F.lit("repeat_in_batch")
+                F.col("path") != F.col("_first_path"), F.lit("repeat_in_batch")
             ),
         )
     )
@@ -99,24 +101,30 @@ def new_files(
     valid = files.filter(has_suffix(F.col("file_name"), suffixes) & (F.col("size_bytes") > 0))
     known = known_checksums(ledger)
     fresh = valid.join(known, F.lower(valid["etag"]) == known["_known"], "left_anti")
-    one = F.row_number().over(Window.partitionBy(F.lower("etag")).orderBy(F.col("path")))
-    return fresh.withColumn("_n", one).filter(F.col("_n") == 1).drop("_n")
+    return keep_best_per_key(
+        fresh.withColumn("_sum", F.lower("etag")), ["path"], ["_sum"], lowest=True
+    ).drop("_sum")
 
 
 def keep_best_per_key(
     df: DataFrame,
-    order: list[Column] | None = None,
+    rank: list[str] | None = None,
     key: list[str] = RECORD_KEY,
+    lowest: bool = False,
 ) -> DataFrame:
-    """One row per record key: the first by ``order`` (default most helpful votes, then the
-    greatest text, then the greatest title, NULL lowest).  NULL key parts group together."""
-    order = order or [
-        F.col("helpful_vote").desc_nulls_last(),
-        F.col("text").desc_nulls_last(),
-        F.col("title").desc_nulls_last(),
-    ]
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_best", F.row_number().over(w)).filter(F.col("_best") == 1).drop("_best")
+    """One row per record key: the row with the largest ``rank`` columns, compared in
+    order (default most helpful votes, then the greatest text, then the greatest title;
+    NULL is lowest).  With ``lowest`` the smallest wins.  NULL key parts group together.
+
+    This is an aggregation (``max_by``/``min_by`` over a struct), so each map task keeps
+    only its best row per key before the shuffle: a key repeated many times is reduced
+    where it is read instead of being sorted in one task.
+    """
+    rank = rank or ["helpful_vote", "text", "title"]
+    order = F.struct(*[F.col(c) for c in rank])
+    row = F.struct(*[F.col(c) for c in df.columns])
+    pick = F.min_by(row, order) if lowest else F.max_by(row, order)
+    return df.groupBy(*key).agg(pick.alias("_best")).select("_best.*")
 
 
 def dedup_records(reviews: DataFrame) -> DataFrame:

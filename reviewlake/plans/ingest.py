@@ -204,15 +204,9 @@ def upsert_records(table: ReviewTable, batch_rows: DataFrame, staging: str) -> D
     partition overwrite.  Upserting the same batch twice gives the same table.
     """
     spark = table.spark
-    key_order = [
-        F.col("helpful_vote").desc_nulls_last(),
-        F.col("text").desc_nulls_last(),
-        F.col("title").desc_nulls_last(),
-        F.col("file_name").desc_nulls_last(),
-        F.col("row_no").desc_nulls_last(),
-    ]
+    rank = ["helpful_vote", "text", "title", "file_name", "row_no"]
     cleaned = cleaning.clean_landing_rows(batch_rows, keep=["file_name", "row_no"])
-    incoming = dedup.keep_best_per_key(cleaned, key_order).select(*LOADED_SCHEMA.fieldNames())
+    incoming = dedup.keep_best_per_key(cleaned, rank).select(*LOADED_SCHEMA.fieldNames())
     years = incoming.select("review_year").distinct()
     # A semi join on the partition column lets Spark prune stored partitions at runtime.
     affected = table.stored().join(years, "review_year", "left_semi")

@@ -146,7 +146,7 @@ def stream_new_keys(
         ensure_checkpoint_dir(table.spark)
         cleaned = clean_messages(batch)
         first = dedup.keep_best_per_key(
-            cleaned, [F.col("msg_time").asc(), F.col("msg_partition").asc(), F.col("msg_offset").asc()]
+            cleaned, ["msg_time", "msg_partition", "msg_offset"], lowest=True
         )
         new = dedup.insert_new_only(first, table.current(), partition_col="review_year").select(
             *LOADED_SCHEMA.fieldNames()
