@@ -37,3 +37,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark))
+
+
+def recommended_settings(total_cores: int, input_bytes: int, shared_dir: str) -> dict[str, str]:
+    """Session settings for running the jobs on a cluster.
+
+    Shuffle partitions are sized so each holds about 256 MB of the input (at least two per
+    core); adaptive execution then coalesces small partitions and splits skewed ones, so a
+    product or reviewer holding a large share of rows does not make one task the
+    bottleneck of a join.  ``shared_dir`` must be reachable by every executor.
+    """
+    target = 256 * 1024 * 1024
+    partitions = max(2 * total_cores, -(-input_bytes // target))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.checkpoint.dir": shared_dir,
+    }
