@@ -13,12 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions.columns import WHITESPACE_RUN
 from reviewlake.operators import analytics, cleaning, dedup, insights, legacy, monitoring
 from reviewlake.operators import validation
 from reviewlake.plans import exports, ingest
 from reviewlake.plans.table import ReviewTable, existing_data_profile
-from reviewlake.schema import LOADED_SCHEMA, RECORD_KEY, REVIEW_COLUMNS
+from reviewlake.schema import LOADED_SCHEMA, REVIEW_COLUMNS
 from reviewlake.session import scratch_dir
 from reviewlake.sources.tables import read_table, table_path
 
@@ -233,29 +232,8 @@ def dedup_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Column names of the review table, as a landed CSV header must declare them.
-TABLE_HEADER = REVIEW_COLUMNS
-
-
 def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = read_table(spark, tables_dir, "landing_files")
-    strip = lambda x: F.regexp_replace(x, "^" + WHITESPACE_RUN + "|" + WHITESPACE_RUN + "$", "")
-    names = F.transform(F.split(F.col("first_line"), ","), strip)
-    expected = F.array(*[F.lit(c) for c in TABLE_HEADER])
-    return (
-        files.filter(F.col("file_name").endswith(".csv") & F.col("first_line").isNotNull())
-        .withColumn("column_names", names)
-        .select(
-            "path",
-            "size_bytes",
-            F.size("column_names").alias("column_count"),
-            "column_names",
-            (
-                (F.size(F.array_except("column_names", expected)) == 0)
-                & (F.size(F.array_except(expected, "column_names")) == 0)
-            ).alias("matches_table"),
-        )
-    )
+    return dedup.source_profile(read_table(spark, tables_dir, "landing_files"))
 
 
 # --- records ---------------------------------------------------------------------------
@@ -399,16 +377,9 @@ def summary_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
-    from reviewlake.schema import REVIEW_SCHEMA
-
     folder = scratch_dir(spark, "partitioned")
     exports.write_partitioned(_reviews(spark, tables_dir), folder)
-    schema = StructType(
-        REVIEW_SCHEMA.fields
-        + [StructField("review_year", IntegerType()), StructField("review_month", IntegerType())]
-    )
+    schema = exports.PARTITIONED_SCHEMA
     return exports.read_partitioned(spark, folder, schema).select(*schema.fieldNames())
 
 

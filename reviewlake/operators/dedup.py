@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.cleaning import LANDED_CLEAN_CTE
-from reviewlake.schema import RECORD_KEY
+from reviewlake.functions.columns import WHITESPACE_RUN
+from reviewlake.schema import RECORD_KEY, REVIEW_COLUMNS
 
 VALID_SUFFIXES = (".csv", ".json", ".jsonl")
 
@@ -48,6 +49,28 @@ def file_fingerprints(files: DataFrame) -> DataFrame:
     )
 
 
+def source_profile(files: DataFrame, expected: list[str] = REVIEW_COLUMNS) -> DataFrame:
+    """Per listed CSV file with a first line: size, header names (trimmed, in order), their
+    count, and whether they are exactly the ``expected`` names as a set."""
+    strip = "^" + WHITESPACE_RUN + "|" + WHITESPACE_RUN + "$"
+    names = F.transform(F.split(F.col("first_line"), ","), lambda x: F.regexp_replace(x, strip, ""))
+    wanted = F.array(*[F.lit(c) for c in expected])
+    return (
+        files.filter(F.col("file_name").endswith(".csv") & F.col("first_line").isNotNull())
+        .withColumn("column_names", names)
+        .select(
+            "path",
+            "size_bytes",
+            F.size("column_names").alias("column_count"),
+            "column_names",
+            (
+                (F.size(F.array_except("column_names", wanted)) == 0)
+                & (F.size(F.array_except(wanted, "column_names")) == 0)
+            ).alias("matches_table"),
+        )
+    )
+
+
 def known_checksums(ledger: DataFrame, status: str = "success") -> DataFrame:
     """Distinct checksums the ledger records with the given status."""
     return ledger.filter(F.col("status") == status).select(

@@ -8,9 +8,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reviewlake.functions import utc_date, utc_datetime_text
 from reviewlake.operators import analytics
+from reviewlake.schema import REVIEW_SCHEMA
 
 PROCESSED_COLUMNS = [
     "rating",
@@ -79,6 +81,13 @@ def export_tsv(reviews: DataFrame, folder: str) -> None:
     tsv_lines(reviews).write.mode("overwrite").text(folder)
 
 
+# The review columns plus the two partition columns, as a partitioned copy reads back.
+PARTITIONED_SCHEMA = StructType(
+    REVIEW_SCHEMA.fields
+    + [StructField("review_year", IntegerType()), StructField("review_month", IntegerType())]
+)
+
+
 def with_year_month(reviews: DataFrame) -> DataFrame:
     d = utc_date(F.col("timestamp"))
     return reviews.withColumns({"review_year": F.year(d), "review_month": F.month(d)})

@@ -157,7 +157,7 @@ def ingest_idempotent(
     deduplicate within the batch and against the table, append, then record the files."""
     spark = table.spark
     ensure_checkpoint_dir(spark)
-    ledger = _ledger(spark, ledger_existing, ledger_location)
+    ledger = read_ledger(spark, ledger_existing, ledger_location)
     load, cleaned, rejected, new = plan_idempotent_batch(
         files, ledger, landing_rows, table.current()
     )
@@ -181,13 +181,15 @@ def ingest_idempotent(
     return IdempotentLoad(appended=new, rejected=rejected, reconciliation=recon, files=load)
 
 
-def _ledger(spark: SparkSession, existing: DataFrame, location: str) -> DataFrame:
-    recorded = _read_if_exists(spark, location)
+def read_ledger(spark: SparkSession, existing: DataFrame, location: str) -> DataFrame:
+    """The ledger as earlier runs left it: ``existing`` rows plus those recorded at
+    ``location`` (if any)."""
+    recorded = read_if_exists(spark, location)
     base = existing.select(*LEDGER_COLUMNS)
     return base if recorded is None else base.unionByName(recorded.select(*LEDGER_COLUMNS))
 
 
-def _read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(location)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -134,21 +134,6 @@ def append_with_report(table: ReviewTable, rows: DataFrame) -> LoadReport:
     return LoadReport(before=before, after=after, year_counts=years, appended=rows)
 
 
-def rows_of(df: DataFrame) -> DataFrame:
-    return df.select(*LOADED_SCHEMA.fieldNames())
-
-
-def ensure_dates(df: DataFrame) -> DataFrame:
-    """Add UTC date columns when a frame has only the ten stored columns."""
-    if "review_date" in df.columns:
-        return df
-    return analytics.with_review_dates(df)
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def existing_data_profile(spark: SparkSession, location: str) -> DataFrame:
     """What the table at ``location`` holds before a load; zeros with NULL dates when no
     table exists there yet."""

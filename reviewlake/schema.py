@@ -89,10 +89,7 @@ LEGACY_COLUMNS = [
 ]
 
 # Raw legacy record with every field read as text (raw JSON for nested values).
-LEGACY_TEXT_SCHEMA = StructType(
-    [StructField(c, StringType()) for c in LEGACY_COLUMNS[:-2]]
-    + [StructField("images", StringType()), StructField("vote", StringType())]
-)
+LEGACY_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in LEGACY_COLUMNS])
 
 # The external, loosely typed table declared over stored review files.
 EXTERNAL_SCHEMA = StructType(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reviewlake.plans.ingest import (
     INGEST_IDEMPOTENT_SQL,
     LEDGER_COLUMNS,
-    _ledger,
+    read_ledger,
     plan_idempotent_batch,
 )
 from reviewlake.plans.table import ReviewTable
@@ -27,7 +27,7 @@ from reviewlake.session import ensure_checkpoint_dir
 from reviewlake.streaming.messages import (
     IDENTITY,
     STREAM_MESSAGES_SQL,
-    _trigger,
+    apply_trigger,
     clean_messages,
     dedup_redeliveries,
     parse_messages,
@@ -48,7 +48,7 @@ def load_files_batch(
     """Load the files of one micro-batch (see module notes)."""
     spark = table.spark
     ensure_checkpoint_dir(spark)
-    ledger = _ledger(spark, ledger_existing, ledger_location)
+    ledger = read_ledger(spark, ledger_existing, ledger_location)
     load, _, rejected, new = plan_idempotent_batch(
         files, ledger, rows_for(files), table.current()
     )
@@ -90,7 +90,7 @@ def stream_file_loads(
         )
 
     writer = arrivals.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    _trigger(writer, available_now, processing_time).start().awaitTermination()
+    apply_trigger(writer, available_now, processing_time).start().awaitTermination()
 
 
 LOADING_EVENTS = ("created", "modified", "moved")
@@ -126,7 +126,7 @@ def stream_event_loads(
         )
 
     writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    _trigger(writer, available_now, None).start().awaitTermination()
+    apply_trigger(writer, available_now, None).start().awaitTermination()
 
 
 def stream_new_keys(
@@ -155,7 +155,7 @@ def stream_new_keys(
 
     parsed = dedup_redeliveries(parse_messages(messages), delay)
     writer = parsed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    _trigger(writer, available_now, None).start().awaitTermination()
+    apply_trigger(writer, available_now, None).start().awaitTermination()
 
 
 # ---------------------------------------------------------------------------------------
