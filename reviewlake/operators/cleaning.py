@@ -69,7 +69,7 @@ def bulk_cast(landing_rows: DataFrame) -> DataFrame:
     ``images`` and ``parent_asin`` are not carried.
     """
     present = set(landing_rows.columns)
-    rating = F.col("rating") if "rating" in present else F.lit(None).cast("string")
+    rating = F.col("rating").cast("string") if "rating" in present else F.lit(None).cast("string")
     cols = cleaned_columns(landing_rows)
     out = landing_rows.filter(is_number_text(rating)).select(
         parse_number(rating).alias("rating"),

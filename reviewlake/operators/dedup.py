@@ -78,20 +78,39 @@ def known_checksums(ledger: DataFrame, status: str = "success") -> DataFrame:
     ).distinct()
 
 
+def file_identity(name: Column, size: Column, checksum: Column, identity: str) -> Column:
+    """Identity of a file: its checksum alone (renamed copies match) or name, size and
+    checksum together (``identity="name_size_checksum"``)."""
+    if identity == "checksum":
+        return F.lower(checksum)
+    if identity == "name_size_checksum":
+        return F.concat_ws("|", name, size.cast("string"), F.lower(checksum))
+    raise ValueError(f"unknown file identity {identity!r}")
+
+
 def dedup_files(
     files: DataFrame,
     ledger: DataFrame,
     suffixes: tuple[str, ...] = VALID_SUFFIXES,
+    identity: str = "checksum",
 ) -> DataFrame:
     """Flag valid files whose content was processed before or repeats an earlier file.
 
     reason is 'known_checksum' (ledger success), else 'repeat_in_batch' when another valid
-    file with the same checksum comes first by (modified_at, path), else NULL.
+    file with the same identity comes first by (modified_at, path), else NULL.
     """
     valid = files.filter(
         has_suffix(F.col("file_name"), suffixes) & (F.col("size_bytes") > 0)
-    ).withColumn("_sum", F.lower("etag"))
-    known = known_checksums(ledger)
+    ).withColumn(
+        "_sum", file_identity(F.col("file_name"), F.col("size_bytes"), F.col("etag"), identity)
+    )
+    known = (
+        ledger.filter(F.col("status") == "success")
+        .select(
+            file_identity(F.col("name"), F.col("size"), F.col("checksum"), identity).alias("_known")
+        )
+        .distinct()
+    )
     first = valid.groupBy("_sum").agg(
         F.min(F.struct("modified_at", "path"))["path"].alias("_first_path")
     )

@@ -16,15 +16,25 @@ def _utc_day(col: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def ingestion_metrics(runs: DataFrame) -> DataFrame:
-    """One row per UTC day of started_at: attempts by status, error rate, volume, durations."""
+def _utc_hour(col: str):
+    """Start of the UTC hour of a timestamp column, as a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(F.col(col)) / F.lit(3_600_000_000)) * 3600)
+
+
+def ingestion_metrics(runs: DataFrame, granularity: str = "day") -> DataFrame:
+    """One row per UTC day (or hour, ``granularity="hour"``) of started_at: attempts by
+    status, error rate, volume, throughput and durations."""
     status = F.col("status")
     succeeded = F.count_if(status == "success")
     failed = F.count_if(status == "failed")
     skipped = F.count_if(status == "skipped_duplicate")
     success_secs = F.sum(F.when(status == "success", F.col("duration_s")))
     return (
-        runs.groupBy(_utc_day("started_at").alias("day"))
+        runs.groupBy(
+            (_utc_hour("started_at") if granularity == "hour" else _utc_day("started_at")).alias(
+                granularity
+            )
+        )
         .agg(
             F.count(F.lit(1)).alias("runs"),
             succeeded.alias("succeeded"),
@@ -43,7 +53,7 @@ def ingestion_metrics(runs: DataFrame) -> DataFrame:
                 "rows_per_minute"
             ),
         )
-        .orderBy("day")
+        .orderBy(granularity)
     )
 
 

@@ -102,3 +102,33 @@ def test_converted_csv_reads_back_unchanged(spark):
     expected = legacy.convert_lines(lines).select(*LEGACY_COLUMNS)
     assert result.rows_written == expected.count() == back.count()
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_profile_csv_files_reads_headers_and_sizes(spark):
+    from reviewlake.sources.files import profile_csv_files
+
+    folder = tempfile.mkdtemp(prefix="profile-")
+    good = os.path.join(folder, "a.csv")
+    extra = os.path.join(folder, "b.csv")
+    with open(good, "w") as f:
+        f.write("rating,title,text,images,asin,parent_asin,user_id,timestamp,helpful_vote,verified_purchase\n5,t,x,[],B1,,U1,1,0,1\n")
+    with open(extra, "w") as f:
+        f.write(" rating , title,text,images,asin,parent_asin,user_id,timestamp,helpful_vote,verified_purchase,review_source\n")
+    got = {os.path.basename(r.path): r for r in profile_csv_files(spark, folder).collect()}
+    assert got["a.csv"].matches_table and got["a.csv"].column_count == 10
+    assert got["a.csv"].size_bytes == os.path.getsize(good)
+    assert not got["b.csv"].matches_table and got["b.csv"].column_names[0] == "rating"
+
+
+def test_dedup_files_by_name_size_and_checksum(spark):
+    from reviewlake.operators import dedup
+    from reviewlake.sources.tables import read_table
+
+    d = tables_dir("sf0.01")
+    files = read_table(spark, d, "landing_files")
+    ledger = read_table(spark, d, "file_ledger")
+    by_sum = {r.path: r.reason for r in dedup.dedup_files(files, ledger).collect()}
+    by_all = {r.path: r.reason for r in dedup.dedup_files(files, ledger, identity="name_size_checksum").collect()}
+    assert set(by_sum) == set(by_all)
+    # the stricter identity never flags more files than the checksum alone
+    assert sum(v is not None for v in by_all.values()) <= sum(v is not None for v in by_sum.values())
