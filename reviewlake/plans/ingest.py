@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewlake.operators import cleaning, dedup, legacy
 from reviewlake.plans.table import LoadReport, ReviewTable, append_with_report
 from reviewlake.schema import LEGACY_COLUMNS, LOADED_SCHEMA, RECORD_KEY
-from reviewlake.session import ensure_checkpoint_dir
+from reviewlake.session import scratch_dir, stage
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -124,10 +124,13 @@ def plan_idempotent_batch(
     ledger: DataFrame,
     landing_rows: DataFrame,
     current: DataFrame,
+    prune_years: bool = True,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(files to load, cleaned batch rows, rejected rows, new rows to append).
 
-    Pure transforms, shared by the batch job and the streaming micro-batches.
+    Pure transforms, shared by the batch job and the streaming micro-batches.  With
+    ``prune_years`` the key check reads only the stored review_year partitions the batch
+    touches; leave it off when nothing partitioned is stored yet.
     """
     load = dedup.new_files(files, ledger, (".csv",))
     batch = landing_rows.join(load.select("file_name"), "file_name", "left_semi")
@@ -139,9 +142,9 @@ def plan_idempotent_batch(
     )
     accepted = cleaned.filter(F.col("_reasons") == "").drop("_reasons")
     best = dedup.keep_best_per_key(accepted)
-    new = dedup.insert_new_only(best, current, partition_col="review_year").select(
-        *LOADED_SCHEMA.fieldNames()
-    )
+    new = dedup.insert_new_only(
+        best, current, partition_col="review_year" if prune_years else None
+    ).select(*LOADED_SCHEMA.fieldNames())
     return load, cleaned.drop("_reasons"), rejected, new
 
 
@@ -156,14 +159,13 @@ def ingest_idempotent(
     """Load new, valid files once: skip recorded checksums, validate, quarantine rejects,
     deduplicate within the batch and against the table, append, then record the files."""
     spark = table.spark
-    ensure_checkpoint_dir(spark)
     ledger = read_ledger(spark, ledger_existing, ledger_location)
     load, cleaned, rejected, new = plan_idempotent_batch(
-        files, ledger, landing_rows, table.current()
+        files, ledger, landing_rows, table.current(), prune_years=table.exists()
     )
-    # Materialise the plan's decisions before writing, so the appended rows are exactly
-    # the ones checked against the table as it was before this run.
-    new = new.checkpoint(eager=True)
+    # Stage the plan's decisions before writing, so the appended rows are exactly the ones
+    # checked against the table as it was before this run.
+    new = stage(new, scratch_dir(spark, "staged-new"))
     rejected.write.mode("append").parquet(quarantine_location)
     table.append(new)
     (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators import analytics
 from reviewlake.schema import LOADED_SCHEMA, RECORD_KEY
+from reviewlake.session import empty_frame
 
 PARTITION_COLUMN = "review_year"
 SORT_COLUMNS = [PARTITION_COLUMN, *RECORD_KEY]
@@ -69,7 +70,7 @@ class ReviewTable:
                 .parquet(self.location)
                 .select(*LOADED_SCHEMA.fieldNames())
             )
-        return self.spark.createDataFrame([], LOADED_SCHEMA)
+        return empty_frame(self.spark, LOADED_SCHEMA)
 
     def current(self) -> DataFrame:
         """Everything the table holds: the existing rows plus the stored ones."""

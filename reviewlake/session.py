@@ -60,3 +60,21 @@ def recommended_settings(total_cores: int, input_bytes: int, shared_dir: str) ->
         "spark.sql.parquet.filterPushdown": "true",
         "spark.checkpoint.dir": shared_dir,
     }
+
+
+def stage(df, location: str):
+    """Write ``df`` once to Parquet at ``location`` (a shared folder) and return it read
+    back.  This cuts the lineage like ``checkpoint()`` but computes the plan only once;
+    later steps, task retries and lost executors read the staged files instead of
+    re-running the plan."""
+    df.write.mode("overwrite").parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def empty_frame(spark: SparkSession, schema):
+    """An empty DataFrame of ``schema`` built on the JVM side (no Python rows)."""
+    from pyspark.sql import functions as F
+
+    return spark.range(0).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )

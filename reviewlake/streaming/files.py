@@ -23,7 +23,7 @@ from reviewlake.plans.ingest import (
     plan_idempotent_batch,
 )
 from reviewlake.plans.table import ReviewTable
-from reviewlake.session import ensure_checkpoint_dir
+from reviewlake.session import stage
 from reviewlake.streaming.messages import (
     IDENTITY,
     STREAM_MESSAGES_SQL,
@@ -47,13 +47,13 @@ def load_files_batch(
 ) -> None:
     """Load the files of one micro-batch (see module notes)."""
     spark = table.spark
-    ensure_checkpoint_dir(spark)
     ledger = read_ledger(spark, ledger_existing, ledger_location)
     load, _, rejected, new = plan_idempotent_batch(
-        files, ledger, rows_for(files), table.current()
+        files, ledger, rows_for(files), table.current(), prune_years=table.exists()
     )
-    load = load.checkpoint(eager=True)
-    new = new.checkpoint(eager=True)
+    staged = f"{quarantine_location}/../staged/batch_id={batch_id}"
+    load = stage(load, f"{staged}/files")
+    new = stage(new, f"{staged}/rows")
     rejected.write.mode("overwrite").parquet(f"{quarantine_location}/batch_id={batch_id}")
     table.append(new)
     load.select(
@@ -136,6 +136,7 @@ def stream_new_keys(
     delay: str = "1 hour",
     available_now: bool = True,
 ) -> None:
+    staging = f"{checkpoint}/staged"
     """Append streamed messages whose record key the table does not hold yet.
 
     Among new messages sharing a key, the earliest (msg_time, msg_partition, msg_offset)
@@ -143,15 +144,15 @@ def stream_new_keys(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        ensure_checkpoint_dir(table.spark)
         cleaned = clean_messages(batch)
         first = dedup.keep_best_per_key(
             cleaned, ["msg_time", "msg_partition", "msg_offset"], lowest=True
         )
-        new = dedup.insert_new_only(first, table.current(), partition_col="review_year").select(
+        year = "review_year" if table.exists() else None
+        new = dedup.insert_new_only(first, table.current(), partition_col=year).select(
             *LOADED_SCHEMA.fieldNames()
         )
-        table.append(new.checkpoint(eager=True))
+        table.append(stage(new, f"{staging}/batch_id={batch_id}"))
 
     parsed = dedup_redeliveries(parse_messages(messages), delay)
     writer = parsed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
