@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators import dedup
 from reviewlake.plans.ingest import (
     INGEST_IDEMPOTENT_SQL,
     LEDGER_COLUMNS,
@@ -23,6 +24,7 @@ from reviewlake.plans.ingest import (
     plan_idempotent_batch,
 )
 from reviewlake.plans.table import ReviewTable
+from reviewlake.schema import LOADED_SCHEMA
 from reviewlake.session import stage
 from reviewlake.streaming.messages import (
     IDENTITY,
@@ -31,9 +33,8 @@ from reviewlake.streaming.messages import (
     clean_messages,
     dedup_redeliveries,
     parse_messages,
+    run_or_return,
 )
-from reviewlake.operators import dedup
-from reviewlake.schema import LOADED_SCHEMA
 
 
 def load_files_batch(
@@ -75,7 +76,7 @@ def stream_file_loads(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
-) -> None:
+) -> list:
     """Ingest each arriving file once.
 
     ``arrivals`` is a stream of (path, file_name, size_bytes, modified_at, etag);
@@ -90,7 +91,8 @@ def stream_file_loads(
         )
 
     writer = arrivals.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    apply_trigger(writer, available_now, processing_time).start().awaitTermination()
+    query = apply_trigger(writer, available_now, processing_time).start()
+    return run_or_return([query], available_now and not processing_time)
 
 
 LOADING_EVENTS = ("created", "modified", "moved")
@@ -106,7 +108,8 @@ def stream_event_loads(
     quarantine_location: str,
     checkpoint: str,
     available_now: bool = True,
-) -> None:
+    processing_time: str | None = None,
+) -> list:
     """Load the files named by file-system events.
 
     Events that create, modify or move a file name a candidate path; deletions and paths
@@ -126,7 +129,8 @@ def stream_event_loads(
         )
 
     writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    apply_trigger(writer, available_now, None).start().awaitTermination()
+    query = apply_trigger(writer, available_now, processing_time).start()
+    return run_or_return([query], available_now and not processing_time)
 
 
 def stream_new_keys(
@@ -135,7 +139,8 @@ def stream_new_keys(
     checkpoint: str,
     delay: str = "1 hour",
     available_now: bool = True,
-) -> None:
+    processing_time: str | None = None,
+) -> list:
     staging = f"{checkpoint}/staged"
     """Append streamed messages whose record key the table does not hold yet.
 
@@ -156,7 +161,8 @@ def stream_new_keys(
 
     parsed = dedup_redeliveries(parse_messages(messages), delay)
     writer = parsed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    apply_trigger(writer, available_now, None).start().awaitTermination()
+    query = apply_trigger(writer, available_now, processing_time).start()
+    return run_or_return([query], available_now and not processing_time)
 
 
 # ---------------------------------------------------------------------------------------

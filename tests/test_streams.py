@@ -110,3 +110,57 @@ def test_stream_batch_union_matches_duckdb(spark):
         got = jobs.stream_batch_union(spark, d).collect()
         expected = duck(d).sql(file_streams.STREAM_BATCH_UNION_SQL).fetchall()
         assert_same_rows(got, expected)
+
+
+def test_polling_load_stops_and_resumes(spark):
+    d = tables_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="poll-")
+    staged = os.path.join(root, "staged")
+    landing = os.path.join(root, "landing")
+    os.makedirs(staged)
+    os.makedirs(landing)
+    parts = _split_listing(d, staged, 3)
+    schema = read_table(spark, d, "landing_files").schema
+    table = ReviewTable(spark, f"{root}/table", existing=read_table(spark, d, "reviews"))
+    landed = read_table(spark, d, "landing_rows")
+    common = dict(
+        rows_for=lambda files: landed,
+        ledger_existing=read_table(spark, d, "file_ledger"),
+        ledger_location=f"{root}/ledger",
+        quarantine_location=f"{root}/rejects",
+        checkpoint=f"{root}/checkpoint",
+        processing_time="1 second",
+    )
+    for batch in (parts[:1], parts[1:]):
+        for p in batch:
+            os.rename(p, os.path.join(landing, os.path.basename(p)))
+        (query,) = file_streams.stream_file_loads(
+            table, parquet_stream(spark, landing, "*.parquet", schema), **common
+        )
+        query.processAllAvailable()
+        query.stop()
+    expected = duck(d).sql(ingest.INGEST_IDEMPOTENT_SQL).fetchall()
+    assert_same_rows(table.stored().collect(), expected)
+
+
+def test_message_stream_restart_counts_once(spark):
+    d = tables_dir("odd")
+    root = tempfile.mkdtemp(prefix="msg-restart-")
+    src = os.path.join(root, "src")
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(d, "review_messages.parquet")).sort_by("msg_time")
+    n = table.num_rows
+    schema = read_table(spark, d, "review_messages").schema
+    for i, (a, b) in enumerate([(0, n // 3), (n // 3, n)]):
+        pq.write_table(table.slice(a, b - a), os.path.join(src, f"part_{i}.parquet"))
+        messages.ingest_messages(
+            parquet_stream(spark, src, "*.parquet", schema, 1),
+            f"{root}/table",
+            f"{root}/quarantine",
+            f"{root}/checkpoint",
+        )
+    got = spark.read.parquet(f"{root}/table").select(
+        *messages.IDENTITY, *[c for c in jobs.LOADED_SCHEMA.fieldNames()]
+    ).collect()
+    expected = duck(d).sql(messages.STREAM_MESSAGES_SQL).fetchall()
+    assert_same_rows(got, expected)
