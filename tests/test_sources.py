@@ -132,3 +132,21 @@ def test_dedup_files_by_name_size_and_checksum(spark):
     assert set(by_sum) == set(by_all)
     # the stricter identity never flags more files than the checksum alone
     assert sum(v is not None for v in by_all.values()) <= sum(v is not None for v in by_sum.values())
+
+
+def test_content_fingerprints_match_for_copies(spark):
+    from reviewlake.sources.files import content_fingerprints
+
+    folder = tempfile.mkdtemp(prefix="fp-")
+    body = "".join('{"n": %d}\n' % i for i in range(5000))
+    for name, text in [("a.jsonl", body), ("copy_of_a.jsonl", body), ("b.jsonl", body + "x\n")]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = {os.path.basename(r.file_path): (r.lines, r.line_hash_sum)
+               for r in content_fingerprints(spark, folder).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got["a.jsonl"] == got["copy_of_a.jsonl"] != got["b.jsonl"]
+    assert got["a.jsonl"][0] == 5000
