@@ -141,7 +141,7 @@ def yearly_pace(reviews: DataFrame) -> DataFrame:
 
 
 def analysis_report(reviews: DataFrame, threshold: float = POSITIVE_SENTIMENT_MIN) -> DataFrame:
-    """The analysis notebook's headline summary as one row.
+    """The headline findings of the review analysis as one row.
 
     Three scans of the review table feed it: a global aggregate (rows, distinct products
     and users, mean rating), the per-rating counts behind the rating shares, and the
