@@ -271,10 +271,12 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split landed rows; write rejects to a reject table and return them read back."""
-    _, rejected = validation.split_valid(_landed(spark, tables_dir))
+    """Split landed rows: write rejects to a reject table, load the accepted rows, and
+    return the rejects read back."""
+    accepted, rejected = validation.split_valid(_landed(spark, tables_dir))
     location = scratch_dir(spark, "quarantine")
     rejected.write.mode("append").parquet(location)
+    _fresh_table(spark, "accepted").append(cleaning.clean_landing_rows(accepted))
     return spark.read.parquet(location)
 
 
@@ -334,6 +336,7 @@ def ingest_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "file_ledger"),
         scratch_dir(spark, "ledger"),
         scratch_dir(spark, "rejects"),
+        scratch_dir(spark, "reconciliation"),
     )
     return table.stored()
 
@@ -441,7 +444,10 @@ def stream_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages.stream_minute_stats(
         table_stream(spark, tables_dir, "review_messages"), f"{root}/partials", f"{root}/checkpoint"
     )
-    return messages.minute_rollup(spark.read.parquet(f"{root}/partials"))
+    messages.minute_rollup(spark.read.parquet(f"{root}/partials")).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/rollup")
+    return spark.read.parquet(f"{root}/rollup").orderBy("minute")
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,9 +155,11 @@ def ingest_idempotent(
     ledger_existing: DataFrame,
     ledger_location: str,
     quarantine_location: str,
+    reconciliation_location: str | None = None,
 ) -> IdempotentLoad:
     """Load new, valid files once: skip recorded checksums, validate, quarantine rejects,
-    deduplicate within the batch and against the table, append, then record the files."""
+    deduplicate within the batch and against the table, append, then record the files and
+    (with ``reconciliation_location``) the per-file key reconciliation."""
     spark = table.spark
     ledger = read_ledger(spark, ledger_existing, ledger_location)
     load, cleaned, rejected, new = plan_idempotent_batch(
@@ -180,6 +182,10 @@ def ingest_idempotent(
         .parquet(ledger_location)
     )
     recon = dedup.reconcile(cleaned.select("file_name", *RECORD_KEY), table.current())
+    if reconciliation_location:
+        recon.withColumn("reconciled_at", F.current_timestamp()).write.mode("append").parquet(
+            reconciliation_location
+        )
     return IdempotentLoad(appended=new, rejected=rejected, reconciliation=recon, files=load)
 
 

@@ -9,15 +9,18 @@ whole year.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators import analytics
 from reviewlake.schema import LOADED_SCHEMA, RECORD_KEY
 from reviewlake.session import empty_frame
 
+log = logging.getLogger(__name__)
+
 PARTITION_COLUMN = "review_year"
 SORT_COLUMNS = [PARTITION_COLUMN, *RECORD_KEY]
 
@@ -114,25 +117,27 @@ class ReviewTable:
 
 @dataclass
 class LoadReport:
-    """What a load saw before and after appending, as small one-row DataFrames."""
+    """What a load saw before and after appending: small aggregate rows on the driver
+    (one profile row before, one verification row after, one row per review_year)."""
 
-    before: DataFrame
-    after: DataFrame
-    year_counts: DataFrame
-    appended: DataFrame
+    before: Row
+    after: Row
+    year_counts: list[Row]
 
 
 def append_with_report(table: ReviewTable, rows: DataFrame) -> LoadReport:
-    """Profile the table, append ``rows`` and verify, returning all three results.
+    """Profile the table, append ``rows``, verify, and log both reports.
 
-    The profile before the load is materialised (one row) so it reflects the state before
-    the append rather than being re-evaluated afterwards.
+    Only one-row aggregates and per-year counts reach the driver, never review rows.
     """
-    before_row = table.profile().collect()
-    before = table.spark.createDataFrame(before_row, table.profile().schema)
+    before = table.profile().first()
+    log.info("before load: %s", before.asDict())
     table.append(rows)
     after, years = table.verify()
-    return LoadReport(before=before, after=after, year_counts=years, appended=rows)
+    report = LoadReport(before=before, after=after.first(), year_counts=years.collect())
+    log.info("after load: %s", report.after.asDict())
+    log.info("rows per year: %s", {r.review_year: r.reviews_count for r in report.year_counts})
+    return report
 
 
 def existing_data_profile(spark: SparkSession, location: str) -> DataFrame:

@@ -164,3 +164,43 @@ def test_message_stream_restart_counts_once(spark):
     ).collect()
     expected = duck(d).sql(messages.STREAM_MESSAGES_SQL).fetchall()
     assert_same_rows(got, expected)
+
+
+def test_windowed_minute_stats_are_a_subset_of_the_complete_rollup(spark):
+    d = tables_dir("odd")
+    root = tempfile.mkdtemp(prefix="windowed-")
+    from reviewlake.streaming.sources import table_stream
+
+    messages.stream_minute_stats_windowed(
+        table_stream(spark, d, "review_messages"), f"{root}/out", f"{root}/checkpoint"
+    )
+    windowed = {r.minute: tuple(r) for r in spark.read.parquet(f"{root}/out").collect()}
+    complete = {r.minute: tuple(r) for r in jobs.stream_minute_stats(spark, d).collect()}
+    # append mode withholds the latest windows and drops late rows, so it only ever
+    # reports windows the complete rollup also has
+    assert set(windowed) <= set(complete)
+
+
+def test_rerun_of_idempotent_load_appends_nothing(spark):
+    d = tables_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="rerun-")
+    table = ReviewTable(spark, f"{root}/table", existing=read_table(spark, d, "reviews"))
+    args = (
+        read_table(spark, d, "landing_files"),
+        read_table(spark, d, "landing_rows"),
+        read_table(spark, d, "file_ledger"),
+        f"{root}/ledger",
+        f"{root}/rejects",
+    )
+    ingest.ingest_idempotent(table, *args, reconciliation_location=f"{root}/recon")
+    first = table.stored().count()
+    ingest.ingest_idempotent(table, *args, reconciliation_location=f"{root}/recon")
+    assert table.stored().count() == first > 0
+    # replaying after a crash between the data and the ledger also adds nothing
+    ingest.ingest_idempotent(
+        table, args[0], args[1], args[2], f"{root}/other-ledger", f"{root}/rejects"
+    )
+    assert table.stored().count() == first
+    recon = spark.read.parquet(f"{root}/recon").collect()
+    assert recon and all(0 <= r.loaded_keys <= r.source_keys for r in recon)
+    assert all(r.missing_keys == r.source_keys - r.loaded_keys for r in recon)
