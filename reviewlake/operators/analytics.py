@@ -135,18 +135,28 @@ def missing_values(reviews: DataFrame, sentinels_as_missing: bool = False) -> Da
     )
 
 
-def completeness(reviews: DataFrame) -> DataFrame:
-    """Percentage of rows with a non-NULL value per key column (NULL on empty input)."""
+def completeness(reviews: DataFrame, sentinels_as_missing: bool = False) -> DataFrame:
+    """Percentage of rows with a value per key column (NULL on empty input).
+
+    By default only NULL is missing; with ``sentinels_as_missing`` a 0.0 rating and ''
+    text count as missing too.
+    """
     n = F.count(F.lit(1))
+
+    def present(c: str, sentinel) -> Column:
+        if sentinels_as_missing:
+            return F.count_if(F.col(c).isNotNull() & (F.col(c) != F.lit(sentinel)))
+        return F.count(c)
+
     return reviews.agg(
         *[
-            pct(F.count(c), n).alias(f"{alias}_completeness")
-            for c, alias in [
-                ("rating", "rating"),
-                ("title", "title"),
-                ("text", "text"),
-                ("asin", "asin"),
-                ("user_id", "user_id"),
+            pct(present(c, sentinel), n).alias(f"{c}_completeness")
+            for c, sentinel in [
+                ("rating", 0.0),
+                ("title", ""),
+                ("text", ""),
+                ("asin", ""),
+                ("user_id", ""),
             ]
         ]
     )

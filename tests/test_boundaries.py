@@ -116,3 +116,15 @@ def test_empty_input(spark):
     assert (s.high_ratings_pct, s.low_ratings_pct) == (0.0, 0.0)
     assert insights.overall_sentiment(df).first().sentiment == "mixed"
     assert insights.yearly_pace(df).first().avg_reviews_per_year is None
+
+
+def test_sentinels_can_count_as_missing(spark):
+    df = reviews(spark, [{"rating": 0.0, "text": "", "timestamp": 0}, {"rating": None}, {}, {}])
+    plain = analytics.missing_values(df).first()
+    strict = analytics.missing_values(df, sentinels_as_missing=True).first()
+    assert (plain.missing_ratings, plain.missing_text, plain.missing_timestamp) == (1, 0, 0)
+    assert (strict.missing_ratings, strict.missing_text, strict.missing_timestamp) == (2, 1, 1)
+    c = analytics.completeness(df).first()
+    cs = analytics.completeness(df, sentinels_as_missing=True).first()
+    assert (c.rating_completeness, c.text_completeness) == (75.0, 100.0)
+    assert (cs.rating_completeness, cs.text_completeness) == (50.0, 75.0)
