@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import pct, utc_date
+from reviewlake.functions.frames import side_by_side
 
 POSITIVE_MIN = 4.0
 NEGATIVE_MAX = 2.0
@@ -572,8 +573,7 @@ def data_quality_report(reviews: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("_n") >= 2).alias("repeated_keys"))
     )
     return (
-        checks.crossJoin(distinct_rows)
-        .crossJoin(repeated_keys)
+        side_by_side(checks, distinct_rows, repeated_keys)
         .select(
             "total_rows",
             "null_rating",

@@ -1,8 +1,8 @@
 """Headline insights derived from the analytic queries.
 
 Each insight is computed on Spark from small aggregates of the review table, never from
-rows collected to the driver.  One-row results are combined with ``crossJoin`` of one-row
-DataFrames, which Spark executes as a broadcast nested-loop join of single rows.
+rows collected to the driver.  One-row results are stacked and collapsed into one row
+(:func:`reviewlake.functions.frames.side_by_side`).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import month_name, round_half_even, utc_date
+from reviewlake.functions.frames import side_by_side
 from reviewlake.operators.analytics import (
     NEGATIVE_MAX,
     POSITIVE_MIN,
@@ -76,7 +77,7 @@ def _peaks(ym: DataFrame) -> DataFrame:
     # Most rows first; ties go to the earlier year or month.
     peak_year = years.agg(F.max_by("y", F.struct(F.col("n"), -F.col("y"))).alias("peak_year"))
     peak_month = months.agg(F.max_by("m", F.struct(F.col("n"), -F.col("m"))).alias("_pm"))
-    return peak_year.crossJoin(peak_month).select(
+    return side_by_side(peak_year, peak_month).select(
         F.col("peak_year").cast("int").alias("peak_year"),
         month_name(F.col("_pm")).alias("peak_month"),
     )
@@ -157,10 +158,7 @@ def analysis_report(reviews: DataFrame, threshold: float = POSITIVE_SENTIMENT_MI
     yearly = _yearly(ym)
     trend = _trend(yearly).select("trend")
     return (
-        totals.crossJoin(sentiment_shares(reviews))
-        .crossJoin(_peaks(ym))
-        .crossJoin(trend)
-        .crossJoin(_pace(yearly))
+        side_by_side(totals, sentiment_shares(reviews), _peaks(ym), trend, _pace(yearly))
         .select(
             "total_reviews",
             "unique_products",

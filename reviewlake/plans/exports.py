@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reviewlake.functions import utc_date, utc_datetime_text
+from reviewlake.functions.frames import side_by_side
 from reviewlake.operators import analytics
 from reviewlake.schema import REVIEW_SCHEMA
 
@@ -193,9 +194,10 @@ def migrate_tables(
         out.write.mode("overwrite").parquet(target)
         back = spark.read.parquet(target)
         reports.append(
-            src.agg(F.count(F.lit(1)).alias("source_rows"))
-            .crossJoin(back.agg(F.count(F.lit(1)).alias("migrated_rows")))
-            .select(F.lit(name).alias("table_name"), "source_rows", "migrated_rows")
+            side_by_side(
+                src.agg(F.count(F.lit(1)).alias("source_rows")),
+                back.agg(F.count(F.lit(1)).alias("migrated_rows")),
+            ).select(F.lit(name).alias("table_name"), "source_rows", "migrated_rows")
         )
     if not reports:
         return spark.createDataFrame([], "table_name string, source_rows bigint, migrated_rows bigint")
