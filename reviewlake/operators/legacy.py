@@ -1,8 +1,9 @@
 """Conversion of legacy JSON-lines review exports.
 
-A line is parsed twice inside the JVM: ``try_parse_json`` yields a VARIANT whose value types
-tell numbers from text (``0`` versus ``"0"``), and ``from_json`` with an all-string schema
-yields each field's text form (raw text for strings, compact JSON for objects and arrays).
+A line is parsed inside the JVM by ``from_json`` with an all-string schema, which yields each
+field's text form (raw text for strings, compact JSON for objects and arrays).  Where text
+alone cannot tell a number from text (``0`` versus ``"0"``), the line is also parsed to a
+VARIANT, only for those rows.
 Lines that are blank are skipped; lines that are not exactly one JSON object are reported
 by :func:`malformed_lines` instead of failing the job.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import collapse_whitespace, is_blank, parse_number, utc_date
-from reviewlake.functions.columns import INTEGER_TEXT
+from reviewlake.functions.columns import INTEGER_TEXT, NUMBER_TEXT
 from reviewlake.schema import LEGACY_COLUMNS, LEGACY_TEXT_SCHEMA
 
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
@@ -21,18 +22,24 @@ _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 _JSON_WS = "[ \\t\\n\\r]*"
 
 
-def _object_line(line: Column) -> tuple[Column, Column]:
-    """(is_object, variant) for one line; trailing text after the object is not accepted."""
-    v = F.try_parse_json(line)
-    shaped = line.rlike("(?s)^" + _JSON_WS + r"\{.*\}" + _JSON_WS + "$")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & shaped, F.lit(False))
-    return is_object, v
+def is_object_line(line: Column) -> Column:
+    """True when the line is one JSON object with optional JSON white space around it.
+
+    ``json_object_keys`` is NULL for invalid JSON and for valid JSON that is not an object
+    (numbers, strings, null, arrays); repeated keys are accepted.  The text must also start
+    with '{' and end with '}' once the white space is removed, which rejects a leading
+    byte-order mark and text after the object.
+    """
+    body = F.btrim(line, F.lit(" \t\n\r"))
+    return F.coalesce(
+        F.json_object_keys(line).isNotNull() & body.startswith("{") & body.endswith("}"),
+        F.lit(False),
+    )
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one JSON object: (file_name, line_no, line)."""
-    is_object, _ = _object_line(F.col("line"))
-    return lines.filter(~is_blank(F.col("line")) & ~is_object).select(
+    return lines.filter(~is_blank(F.col("line")) & ~is_object_line(F.col("line"))).select(
         "file_name", "line_no", "line"
     )
 
@@ -41,24 +48,33 @@ def _kind(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
-def _is_zero_number(v: Column, field: str) -> Column:
-    return _kind(v, field).rlike(_NUMERIC) & (F.try_variant_get(v, f"$.{field}", "double") == 0)
+# Text of a number equal to zero ("0", "-0.0", "0e5").
+_ZERO_TEXT = r"^[+-]?0*(\.0*)?([eE][+-]?[0-9]+)?$"
+
+
+def _is_zero_number(v: Column, field: str, text: Column) -> Column:
+    """The field holds the number 0 (not the text "0").  The value's type is looked up
+    only for zero-looking text, so most rows skip it."""
+    return F.when(
+        text.rlike(_ZERO_TEXT) & (text != ""), _kind(v, field).rlike(_NUMERIC)
+    ).otherwise(F.lit(False))
 
 
 def convert_lines(lines: DataFrame) -> DataFrame:
     """Legacy lines -> the twelve cleaned export columns, with file_name and line_no.
 
-    One output row per line that is a JSON object; repeats are kept.
+    One output row per line that is a JSON object; repeats are kept.  Field values come
+    from their text form; a value's JSON type is looked up only where text alone cannot
+    tell (a fractional epoch time, a zero that may be a number or text).
     """
-    is_object, v = _object_line(F.col("line"))
-    parsed = lines.select(
+    parsed = lines.filter(is_object_line(F.col("line"))).select(
         "file_name",
         "line_no",
-        is_object.alias("_ok"),
-        v.alias("_v"),
+        "line",
         F.from_json(F.col("line"), LEGACY_TEXT_SCHEMA).alias("_j"),
-    ).filter(F.col("_ok"))
-    v = F.col("_v")
+    )
+    # Parsed to a VARIANT only inside the rare branches that need a value's JSON type.
+    v = F.try_parse_json(F.col("line"))
 
     def txt(field: str) -> Column:
         return F.col(f"_j.{field}")
@@ -69,27 +85,17 @@ def convert_lines(lines: DataFrame) -> DataFrame:
     def spaced(field: str) -> Column:
         return F.coalesce(collapse_whitespace(txt(field)), F.lit(""))
 
-    # overall: a number, or decimal number text; anything else 0.0.
-    ok = _kind(v, "overall")
-    overall = F.coalesce(
-        F.when(ok.rlike(_NUMERIC), F.try_variant_get(v, "$.overall", "double")).when(
-            ok == "STRING", parse_number(txt("overall"))
-        ),
-        F.lit(0.0),
-    )
-    # unixReviewTime: integer number or integer text; fractional numbers truncated toward 0.
-    uk = _kind(v, "unixReviewTime")
+    # overall: a number, or decimal number text; anything else (booleans, objects, other
+    # text) 0.0.  Numbers and number text have the same text form here.
+    overall = F.coalesce(parse_number(txt("overall")), F.lit(0.0))
+    # unixReviewTime: integer number or integer text; a fractional number is truncated
+    # toward 0, fractional text gives 0.
     unix_text = F.trim(txt("unixReviewTime"))
     unix_time = F.coalesce(
-        F.when(
-            uk.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT)"),
-            F.try_variant_get(v, "$.unixReviewTime", "long"),
-        )
-        .when(
-            uk.rlike(_NUMERIC),
+        F.when(unix_text.rlike(INTEGER_TEXT), unix_text.try_cast("long")).when(
+            unix_text.rlike(NUMBER_TEXT) & _kind(v, "unixReviewTime").rlike(_NUMERIC),
             F.try_variant_get(v, "$.unixReviewTime", "double").try_cast("long"),
-        )
-        .when((uk == "STRING") & unix_text.rlike(INTEGER_TEXT), unix_text.try_cast("long")),
+        ),
         F.lit(0).cast("long"),
     )
     # verified: its text form, lower-cased, is true, 1 or yes.
@@ -97,20 +103,9 @@ def convert_lines(lines: DataFrame) -> DataFrame:
 
     def nested(field: str) -> Column:
         t = txt(field)
-        empty = (
-            t.isNull()
-            | t.isin("", "[]", "{}", "false")
-            | F.coalesce(_is_zero_number(v, field), F.lit(False))
-        )
+        empty = t.isNull() | t.isin("", "[]", "{}", "false") | _is_zero_number(v, field, t)
         return F.when(empty, F.lit("")).otherwise(t)
 
-    vote_empty = (
-        txt("vote").isNull()
-        | txt("vote").isin("", "false")
-        | F.coalesce(_is_zero_number(v, "vote"), F.lit(False))
-    )
-    vote = F.when(vote_empty, F.lit("")).otherwise(txt("vote"))
-
     cols = {
         "overall": overall,
         "verified": verified,
@@ -123,7 +118,7 @@ def convert_lines(lines: DataFrame) -> DataFrame:
         "summary": spaced("summary"),
         "unixReviewTime": unix_time,
         "images": nested("images"),
-        "vote": vote,
+        "vote": nested("vote"),
     }
     return parsed.select("file_name", "line_no", *[cols[c].alias(c) for c in LEGACY_COLUMNS])
 
