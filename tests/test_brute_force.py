@@ -93,3 +93,56 @@ def test_approximate_jobs_within_tolerance(spark, folder):
     assert q.reviews == len(votes) and q.max_votes == votes[-1]
     for col, p in [("p50_votes", 0.5), ("p90_votes", 0.9), ("p99_votes", 0.99)]:
         assert rank_ok(votes, q[col], p, 0.001)
+
+
+def test_migrate_tables_copies_every_table_whole(spark):
+    d = tables_dir("odd")
+    report = {r.table_name: r for r in jobs.migrate_tables(spark, d).collect()}
+    assert set(report) == {"reviews", "landing_rows", "file_ledger", "ingest_runs"}
+    for name, r in report.items():
+        n = pq.read_metadata(os.path.join(d, f"{name}.parquet")).num_rows
+        assert r.source_rows == r.migrated_rows == n
+
+
+def test_stream_alerts_equal_the_batch_rules(spark):
+    from reviewlake.sources.tables import read_table
+    from reviewlake.streaming import messages
+
+    d = tables_dir("odd")
+    got = jobs.stream_alerts(spark, d)
+    raw = read_table(spark, d, "review_messages")
+    cleaned = messages.clean_messages(messages.dedup_redeliveries(messages.parse_messages(raw)))
+    features = messages.review_features(cleaned)
+    expected = features.withColumn("reason", messages.default_anomaly(features)).filter("reason != ''")
+    cols = ["topic", "msg_partition", "msg_offset", "reason"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(
+        map(tuple, expected.select(*cols).collect())
+    )
+
+
+def test_anomaly_rules_on_made_up_messages(spark):
+    from reviewlake.streaming import messages
+
+    # made-up messages, one per rule plus a normal one
+    values = [
+        '{"rating": 7, "text": "ok", "timestamp": 1699229625029}',
+        '{"rating": 4, "text": "ok"}',
+        '{"rating": 5, "text": "", "timestamp": 1699229625029}',
+        '{"rating": 3, "text": "ok", "timestamp": 1600000000000}',
+        '{"rating": 4, "text": "fine", "timestamp": 1699229625029}',
+    ]
+    import datetime
+
+    at = datetime.datetime(2023, 11, 6, 0, 30)
+    df = spark.createDataFrame(
+        [("t", 0, i, v, at) for i, v in enumerate(values)],
+        "topic string, msg_partition int, msg_offset bigint, value string, msg_time timestamp",
+    )
+    features = messages.review_features(messages.clean_messages(messages.parse_messages(df)))
+    got = {r.msg_offset: r.reason for r in features.select(
+        "msg_offset", messages.default_anomaly(features).alias("reason")).collect()}
+    assert got[0] == "rating_out_of_range"
+    assert got[1] == "missing_event_time,arrived_late"
+    assert got[2] == "extreme_without_text"
+    assert got[3] == "arrived_late"
+    assert got[4] == ""
