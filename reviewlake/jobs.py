@@ -30,118 +30,147 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct products, users and years, and first and last review date."""
     return analytics.dataset_overview(_reviews(spark, tables_dir))
 
 
 def approx_dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """dataset_overview with sketch-based distinct counts for very large tables."""
     return analytics.approx_dataset_overview(_reviews(spark, tables_dir))
 
 
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of the key review columns (sentinels count as values)."""
     return analytics.missing_values(_reviews(spark, tables_dir))
 
 
 def completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of rows with a value in each key column, in percent."""
     return analytics.completeness(_reviews(spark, tables_dir))
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of every distinct rating, ordered by rating."""
     return analytics.rating_distribution(_reviews(spark, tables_dir))
 
 
 def rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, extremes, exact quartiles and population deviation of ratings."""
     return analytics.rating_stats(_reviews(spark, tables_dir))
 
 
 def approx_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """rating_stats with sketch-based quartiles."""
     return analytics.approx_rating_stats(_reviews(spark, tables_dir))
 
 
 def helpful_vote_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based p50/p90/p99 of helpful votes per review, with count and maximum."""
     return analytics.helpful_vote_quantiles(_reviews(spark, tables_dir))
 
 
 def reviews_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, mean rating, distinct products and users per UTC year."""
     return analytics.reviews_by_year(_reviews(spark, tables_dir))
 
 
 def approx_reviews_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """reviews_by_year with sketch-based distinct counts."""
     return analytics.approx_reviews_by_year(_reviews(spark, tables_dir))
 
 
 def reviews_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean rating per calendar month, all years pooled."""
     return analytics.reviews_by_month(_reviews(spark, tables_dir))
 
 
 def top_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five calendar months with the most reviews."""
     return analytics.top_months(_reviews(spark, tables_dir))
 
 
 def most_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most reviews."""
     return analytics.most_reviewed_products(_reviews(spark, tables_dir))
 
 
 def top_rated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated products with at least ten rated reviews."""
     return analytics.top_rated_products(_reviews(spark, tables_dir))
 
 
 def most_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten reviewers with the most reviews."""
     return analytics.most_active_users(_reviews(spark, tables_dir))
 
 
 def rating_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of rated reviews that are positive, neutral or negative."""
     return analytics.rating_categories(_reviews(spark, tables_dir))
 
 
 def text_length_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean rating per review-text length band (UTF-8 bytes)."""
     return analytics.text_length_buckets(_reviews(spark, tables_dir))
 
 
 def title_length_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean rating per title length band (UTF-8 bytes)."""
     return analytics.title_length_buckets(_reviews(spark, tables_dir))
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly series of rows, mean rating, distinct products and users."""
     return analytics.monthly_trend(_reviews(spark, tables_dir))
 
 
 def helpful_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean rating for the twenty largest helpful-vote values."""
     return analytics.helpful_votes(_reviews(spark, tables_dir))
 
 
 def verified_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, mean rating and share of verified and unverified purchases."""
     return analytics.verified_impact(_reviews(spark, tables_dir))
 
 
 def year_month_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean rating per UTC year and month."""
     return analytics.year_month_volume(_reviews(spark, tables_dir))
 
 
 def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty products with the highest share of positive reviews (at least five reviews)."""
     return analytics.product_performance(_reviews(spark, tables_dir))
 
 
 def user_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewer segments by review count, with users and mean reviews per user."""
     return analytics.user_engagement(_reviews(spark, tables_dir))
 
 
 def product_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-product volume, reviewers, rating spread, votes and verified share."""
     return analytics.product_scorecard(_reviews(spark, tables_dir))
 
 
 def reviewer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-reviewer activity, products, mean rating given, segment and active period."""
     return analytics.reviewer_profile(_reviews(spark, tables_dir))
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL, sentinel, out-of-range and repetition counts in one row."""
     return analytics.data_quality_report(_reviews(spark, tables_dir))
 
 
 def verify_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures of the table after a load."""
     return analytics.verify_load(_reviews(spark, tables_dir))
 
 
 def verify_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows per review year."""
     return analytics.verify_year_counts(_reviews(spark, tables_dir))
 
 
@@ -149,34 +178,42 @@ def verify_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High and low rating shares as sums of rounded per-rating shares."""
     return insights.sentiment_shares(_reviews(spark, tables_dir))
 
 
 def overall_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating and whether overall sentiment is positive or mixed."""
     return insights.overall_sentiment(_reviews(spark, tables_dir))
 
 
 def named_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly seasonality with month names."""
     return insights.named_months(_reviews(spark, tables_dir))
 
 
 def peak_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year and the calendar month with the most reviews."""
     return insights.peak_periods(_reviews(spark, tables_dir))
 
 
 def rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the last year's mean rating beats the first year's."""
     return insights.rating_trend(_reviews(spark, tables_dir))
 
 
 def yearly_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years with reviews and mean reviews per such year."""
     return insights.yearly_pace(_reviews(spark, tables_dir))
 
 
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline findings of the review analysis in one row."""
     return insights.analysis_report(_reviews(spark, tables_dir))
 
 
 def existing_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the review table holds before a load (zeros when it does not exist)."""
     return existing_data_profile(spark, table_path(tables_dir, "reviews"))
 
 
@@ -212,6 +249,7 @@ def run_sql(spark: SparkSession, tables_dir: str, statement: str, **args) -> Dat
 
 
 def ad_hoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default analyst statement: yearly rows, mean rating and products."""
     return run_sql(spark, tables_dir, DEFAULT_AD_HOC_SQL)
 
 
@@ -219,20 +257,24 @@ def ad_hoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, size, checksum and modification time of every landed file."""
     return dedup.file_fingerprints(read_table(spark, tables_dir, "landing_files"))
 
 
 def valid_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files with a supported suffix and a non-zero size."""
     return dedup.valid_files(read_table(spark, tables_dir, "landing_files"))
 
 
 def dedup_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each valid landed file was processed before or repeats another in the batch."""
     return dedup.dedup_files(
         read_table(spark, tables_dir, "landing_files"), read_table(spark, tables_dir, "file_ledger")
     )
 
 
 def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and header columns of each landed CSV file."""
     return dedup.source_profile(read_table(spark, tables_dir, "landing_files"))
 
 
@@ -248,14 +290,19 @@ def _cleaned_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review table with one row per record key, keeping the most-voted version."""
     return dedup.dedup_records(_reviews(spark, tables_dir)).select(*REVIEW_COLUMNS)
 
 
 def existing_key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedup.existing_key_overlap(_cleaned_batch(spark, tables_dir), _reviews(spark, tables_dir))
+    """Per landed file, how many stored rows share one of its record keys."""
+    return dedup.existing_key_overlap(
+        _cleaned_batch(spark, tables_dir), _reviews(spark, tables_dir)
+    )
 
 
 def insert_new_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows whose record key is not stored yet."""
     batch = _cleaned_batch(spark, tables_dir).select("file_name", "row_no", *REVIEW_COLUMNS)
     return dedup.insert_new_only(batch, _reviews(spark, tables_dir)).select(
         "file_name", "row_no", *REVIEW_COLUMNS
@@ -263,10 +310,12 @@ def insert_new_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, its keys loaded, missing and stored more than once."""
     return dedup.reconcile(_cleaned_batch(spark, tables_dir), _reviews(spark, tables_dir))
 
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The integrity rules each landed row breaks."""
     return validation.validate_records(_landed(spark, tables_dir))
 
 
@@ -281,6 +330,7 @@ def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adapt_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored and landed rows combined by column name in the table's types."""
     return cleaning.adapt_schema(_reviews(spark, tables_dir), _landed(spark, tables_dir))
 
 
@@ -288,10 +338,12 @@ def adapt_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-blank JSON-lines export lines that are not one JSON object."""
     return legacy.malformed_lines(read_table(spark, tables_dir, "review_lines"))
 
 
 def convert_jsonl_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy JSON lines converted to the twelve cleaned CSV columns (the CSV is written too)."""
     lines = read_table(spark, tables_dir, "review_lines")
     result = ingest.convert_jsonl_to_csv(lines, scratch_dir(spark, "legacy-csv"))
     return result.converted
@@ -303,6 +355,7 @@ def _fresh_table(spark: SparkSession, label: str) -> ReviewTable:
 
 
 def convert_and_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy JSON lines converted, written as CSV, mapped to the table and appended."""
     lines = read_table(spark, tables_dir, "review_lines")
     table = _fresh_table(spark, "converted")
     ingest.convert_and_ingest(spark, lines, scratch_dir(spark, "legacy-csv"), table)
@@ -313,12 +366,14 @@ def convert_and_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed CSV rows cleaned, appended in key order and verified."""
     table = _fresh_table(spark, "ingest_csv")
     ingest.ingest_csv(table, _landed(spark, tables_dir))
     return table.stored()
 
 
 def bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed CSV rows with a usable rating cast, filled and appended."""
     table = _fresh_table(spark, "bulk_load")
     ingest.bulk_load(table, _landed(spark, tables_dir))
     return table.stored().drop("images", "parent_asin")
@@ -345,6 +400,7 @@ def ingest_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingestion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily ingestion health from the run log."""
     return monitoring.ingestion_metrics(read_table(spark, tables_dir, "ingest_runs"))
 
 
@@ -361,6 +417,7 @@ def ingestion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ctas_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A processed copy of rated reviews saved as a catalog table."""
     name = f"reviewlake_processed_{uuid.uuid4().hex[:10]}"
     return exports.save_table(
         exports.processed(_reviews(spark, tables_dir)), name, scratch_dir(spark, "processed")
@@ -368,18 +425,21 @@ def ctas_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated reviews exported as tab-separated lines."""
     folder = scratch_dir(spark, "tsv")
     exports.export_tsv(_reviews(spark, tables_dir), folder)
     return spark.read.text(folder).withColumnRenamed("value", "line")
 
 
 def summary_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of headline figures appended to a summary table."""
     location = scratch_dir(spark, "summary")
     exports.append_summary(_reviews(spark, tables_dir), location)
     return spark.read.parquet(location).select("avg_rating", "total_reviews", "unique_products")
 
 
 def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review table rewritten partitioned by year and month, read back."""
     folder = scratch_dir(spark, "partitioned")
     exports.write_partitioned(_reviews(spark, tables_dir), folder)
     schema = exports.PARTITIONED_SCHEMA
@@ -387,12 +447,14 @@ def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialized_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Additive per-product-and-month aggregates stored as a table."""
     location = scratch_dir(spark, "rollup")
     exports.store_rollup(_reviews(spark, tables_dir), location)
     return spark.read.parquet(location)
 
 
 def external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored review files declared as a typed external table."""
     suffix = uuid.uuid4().hex[:10]
     return exports.declare_external_table(
         spark,
@@ -421,6 +483,7 @@ def migrate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review messages parsed, deduplicated and appended by a checkpointed stream."""
     from reviewlake.streaming import messages
     from reviewlake.streaming.sources import table_stream
 
@@ -437,6 +500,7 @@ def stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute statistics of the message stream by event time, late messages included."""
     from reviewlake.streaming import messages
     from reviewlake.streaming.sources import table_stream
 
@@ -451,6 +515,7 @@ def stream_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of streamed reviews stored, with alerts for anomalous ones."""
     from reviewlake.streaming import messages
     from reviewlake.streaming.sources import table_stream
 
@@ -493,6 +558,7 @@ def _file_stream_job(spark: SparkSession, tables_dir: str, label: str, events: b
 
 
 def stream_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each new landed file ingested once by a checkpointed file stream."""
     return _file_stream_job(spark, tables_dir, "stream-files", events=False)
 
 
@@ -502,6 +568,7 @@ def stream_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_file_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files named by file-system events ingested once."""
     return _file_stream_job(spark, tables_dir, "stream-events", events=True)
 
 

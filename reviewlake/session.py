@@ -32,13 +32,6 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/reviewlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make RDD/Dataset ``checkpoint()`` use the shared folder from the session conf."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
-
-
 def recommended_settings(total_cores: int, input_bytes: int, shared_dir: str) -> dict[str, str]:
     """Session settings for running the jobs on a cluster.
 
