@@ -15,6 +15,7 @@ from reviewlake import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the jobs that take (spark, tables_dir)."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_"):
@@ -26,6 +27,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the job named on the command line and show or write its result."""
     parser = argparse.ArgumentParser(prog="reviewlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")

@@ -81,10 +81,6 @@ def parse_number(text: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
 
 
-def is_integer_text(text: Column | str) -> Column:
-    return F.coalesce(F.trim(_col(text)).rlike(INTEGER_TEXT), F.lit(False))
-
-
 def truncate_to_long(x: Column | str) -> Column:
     """Truncate a double toward zero to a long; NULL when out of range."""
     return _col(x).try_cast("long")

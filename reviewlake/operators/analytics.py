@@ -68,10 +68,6 @@ def user_segment(review_count: Column) -> Column:
     return _band(review_count, USER_SEGMENTS, inclusive=True)
 
 
-def review_date(df: DataFrame) -> Column:
-    return utc_date(df["timestamp"])
-
-
 def with_review_dates(df: DataFrame) -> DataFrame:
     """Add review_date, review_year and review_month (UTC) derived from ``timestamp``."""
     d = utc_date(F.col("timestamp"))
@@ -454,6 +450,7 @@ def product_performance(reviews: DataFrame, k: int = 20, min_reviews: int = 5) -
 
 
 def user_review_counts(reviews: DataFrame) -> DataFrame:
+    """Rows per non-NULL reviewer, as (user_id, n)."""
     return (
         reviews.filter(F.col("user_id").isNotNull())
         .groupBy("user_id")

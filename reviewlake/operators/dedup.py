@@ -21,6 +21,7 @@ VALID_SUFFIXES = (".csv", ".json", ".jsonl")
 
 
 def has_suffix(name: Column, suffixes: tuple[str, ...]) -> Column:
+    """True when the name ends with one of ``suffixes`` (case-sensitive)."""
     cond = F.lit(False)
     for s in suffixes:
         cond = cond | name.endswith(s)

@@ -37,6 +37,7 @@ def sentiment_shares(reviews: DataFrame) -> DataFrame:
 
 
 def sentiment_label(avg_rating, threshold: float = POSITIVE_SENTIMENT_MIN):
+    """'positive' when the mean rating reaches ``threshold``, else 'mixed' (also NULL)."""
     return F.when(avg_rating >= threshold, F.lit("positive")).otherwise(F.lit("mixed"))
 
 

@@ -28,6 +28,7 @@ def _blank(c: Column) -> Column:
 
 
 def rule_checks(df: DataFrame) -> list[tuple[str, Column]]:
+    """(rule name, broken-condition) pairs, in reporting order."""
     ts = F.col("timestamp")
     rating = F.col("rating")
     votes = F.col("helpful_vote")

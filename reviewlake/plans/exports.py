@@ -90,6 +90,7 @@ PARTITIONED_SCHEMA = StructType(
 
 
 def with_year_month(reviews: DataFrame) -> DataFrame:
+    """Add review_year and review_month (UTC) derived from ``timestamp``."""
     d = utc_date(F.col("timestamp"))
     return reviews.withColumns({"review_year": F.year(d), "review_month": F.month(d)})
 
@@ -114,6 +115,7 @@ def write_partitioned(
 
 
 def read_partitioned(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Read a partitioned copy back with partition columns typed by ``schema``."""
     return spark.read.schema(schema).parquet(folder)
 
 

@@ -198,6 +198,7 @@ def read_ledger(spark: SparkSession, existing: DataFrame, location: str) -> Data
 
 
 def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
+    """The Parquet data at ``location``, or None when nothing was written there yet."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(location)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

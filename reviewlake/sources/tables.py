@@ -12,6 +12,7 @@ from reviewlake.schema import TABLE_NAMES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a stored table inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
