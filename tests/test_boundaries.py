@@ -12,7 +12,8 @@ T2020 = 1_577_836_800_000  # 2020-01-01T00:00:00Z
 
 
 def reviews(spark, rows):
-    """Rows given as dicts of the columns that matter; the rest are filled."""
+    """Review rows made up for the test, given as dicts of the columns that matter; the
+    rest are filled with ordinary values."""
     full = []
     for i, r in enumerate(rows):
         base = {

@@ -41,7 +41,7 @@ def test_jsonl_plain_and_gzip_round_trip(spark):
 
 def test_line_numbers_span_splits(spark):
     folder = tempfile.mkdtemp(prefix="split-")
-    path = os.path.join(folder, "big.jsonl")
+    path = os.path.join(folder, "big.jsonl")  # made-up lines, numbered in their text
     with open(path, "w", encoding="utf-8") as f:
         for i in range(1, 20001):
             f.write('{"n": %d}\n' % i)
@@ -108,6 +108,7 @@ def test_profile_csv_files_reads_headers_and_sizes(spark):
     from reviewlake.sources.files import profile_csv_files
 
     folder = tempfile.mkdtemp(prefix="profile-")
+    # two made-up landed files: the table's header, and a reordered one with an extra column
     good = os.path.join(folder, "a.csv")
     extra = os.path.join(folder, "b.csv")
     with open(good, "w") as f:
@@ -138,7 +139,7 @@ def test_content_fingerprints_match_for_copies(spark):
     from reviewlake.sources.files import content_fingerprints
 
     folder = tempfile.mkdtemp(prefix="fp-")
-    body = "".join('{"n": %d}\n' % i for i in range(5000))
+    body = "".join('{"n": %d}\n' % i for i in range(5000))  # made-up export lines
     for name, text in [("a.jsonl", body), ("copy_of_a.jsonl", body), ("b.jsonl", body + "x\n")]:
         with open(os.path.join(folder, name), "w") as f:
             f.write(text)
