@@ -44,6 +44,24 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# A JSON string literal, or a run of JSON structure between string literals.
+_JSON_TOKEN = r'"(?:[^"\\]|\\.)*"|[^"]+'
+
+
+def spaced_json(compact: Column) -> Column:
+    """Compact JSON text with one space after each ',' and ':' outside string literals,
+    the layout of Python's ``json.dumps`` defaults.  Tokens are split into string literals
+    and structure, and only structure is re-spaced, so text inside strings is untouched."""
+    tokens = F.regexp_extract_all(compact, F.lit(_JSON_TOKEN), 0)
+    spaced = F.transform(
+        tokens,
+        lambda t: F.when(t.startswith('"'), t).otherwise(
+            F.regexp_replace(F.regexp_replace(t, ",", ", "), ":", ": ")
+        ),
+    )
+    return F.array_join(spaced, "")
+
+
 def _kind(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
@@ -104,7 +122,8 @@ def convert_lines(lines: DataFrame) -> DataFrame:
     def nested(field: str) -> Column:
         t = txt(field)
         empty = t.isNull() | t.isin("", "[]", "{}", "false") | _is_zero_number(v, field, t)
-        return F.when(empty, F.lit("")).otherwise(t)
+        as_json = F.when(t.startswith("{") | t.startswith("["), spaced_json(t)).otherwise(t)
+        return F.when(empty, F.lit("")).otherwise(as_json)
 
     cols = {
         "overall": overall,

@@ -71,7 +71,7 @@ def test_legacy_cleaning_cases(spark):
     got = {r.line_no: r for r in legacy.convert_lines(df).collect()}
     assert sorted(got) == [1, 2, 3, 4, 5, 6]
     assert got[1].reviewText == "a b c" and got[1].unixReviewTime == 12 and got[1].vote == "1,234"
-    assert got[1].images == '["a.jpg"]' and got[1].style == '{"Size":"L"}' and got[1].verified
+    assert got[1].images == '["a.jpg"]' and got[1].style == '{"Size": "L"}' and got[1].verified
     assert got[2].overall == 4.5 and got[2].verified and got[2].unixReviewTime == 12
     assert got[2].vote == "" and got[2].images == ""
     assert got[3].overall == 0.0 and not got[3].verified and got[3].unixReviewTime == 0
@@ -105,3 +105,21 @@ def test_rollup_re_aggregates_to_table_figures(spark):
     a = rollup.agg(F.sum("review_count"), F.sum("rated_count"), F.sum("vote_sum")).first()
     b = reviews.agg(F.count(F.lit(1)), F.count("rating"), F.sum("helpful_vote")).first()
     assert tuple(a) == tuple(b)
+
+
+def test_nested_values_are_spaced_like_python_json(spark):
+    import json
+
+    from reviewlake.operators.legacy import spaced_json
+
+    # made-up nested values, including separators inside strings
+    values = [
+        {"Size:": " L", "Color:": " Olive"},
+        ["a,b", "c:d", 'q"uote'],
+        {"a": [1, 2.5, {"b": None, "c": True}], "d": {}},
+        [],
+    ]
+    compact = [json.dumps(v, separators=(",", ":")) for v in values]
+    df = spark.createDataFrame([(c,) for c in compact], "t string")
+    got = [r.s for r in df.select(spaced_json(F.col("t")).alias("s")).collect()]
+    assert got == [json.dumps(v) for v in values]
