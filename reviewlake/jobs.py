@@ -547,7 +547,7 @@ def _file_stream_job(spark: SparkSession, tables_dir: str, label: str, events: b
         file_streams.stream_event_loads(
             table,
             table_stream(spark, tables_dir, "file_events"),
-            read_table(spark, tables_dir, "landing_files"),
+            lambda: read_table(spark, tables_dir, "landing_files"),
             **common,
         )
     else:

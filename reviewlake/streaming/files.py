@@ -101,7 +101,7 @@ LOADING_EVENTS = ("created", "modified", "moved")
 def stream_event_loads(
     table: ReviewTable,
     events: DataFrame,
-    listing: DataFrame,
+    listing: DataFrame | Callable[[], DataFrame],
     rows_for: Callable[[DataFrame], DataFrame],
     ledger_existing: DataFrame,
     ledger_location: str,
@@ -114,7 +114,8 @@ def stream_event_loads(
 
     Events that create, modify or move a file name a candidate path; deletions and paths
     missing from the listing (temporary files) are ignored.  A path named again after it
-    was loaded is skipped by the checksum rule.
+    was loaded is skipped by the checksum rule.  Pass ``listing`` as a function to re-read
+    a listing that keeps growing: a DataFrame keeps the file list it was created with.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -123,7 +124,8 @@ def stream_event_loads(
             .select(F.col("file_path").alias("path"))
             .distinct()
         )
-        files = listing.join(paths, "path", "left_semi")
+        current_listing = listing() if callable(listing) else listing
+        files = current_listing.join(paths, "path", "left_semi")
         load_files_batch(
             table, files, rows_for, ledger_existing, ledger_location, quarantine_location, batch_id
         )
