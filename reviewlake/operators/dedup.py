@@ -252,10 +252,28 @@ def existing_key_overlap(batch: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def key_counts_for(
+    reviews: DataFrame, keys: DataFrame, partition_col: str | None = None
+) -> DataFrame:
+    """Stored rows per record key, for the listed keys stored at least once.
+
+    With ``partition_col`` (a column of both sides derived from the key, such as
+    ``review_year``), only the stored partitions the keys can fall in are read.
+    """
+    if partition_col and partition_col in keys.columns and partition_col in reviews.columns:
+        reviews = reviews.join(keys.select(partition_col).distinct(), partition_col, "left_semi")
+    return stored_key_counts(reviews, keys)
+
+
 def reconcile(batch: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per file: source rows and keys, keys loaded, missing, and stored more than once."""
     file_keys = batch.select("file_name", *RECORD_KEY).distinct()
-    counts = stored_key_counts(reviews, file_keys)
+    return reconcile_counts(batch, stored_key_counts(reviews, file_keys))
+
+
+def reconcile_counts(batch: DataFrame, counts: DataFrame) -> DataFrame:
+    """``reconcile`` from per-key stored counts (``_stored``) that are already known."""
+    file_keys = batch.select("file_name", *RECORD_KEY).distinct()
     per_key = file_keys.join(counts, RECORD_KEY, "left")
     keys = per_key.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("source_keys"),

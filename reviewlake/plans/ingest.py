@@ -125,12 +125,18 @@ def plan_idempotent_batch(
     landing_rows: DataFrame,
     current: DataFrame,
     prune_years: bool = True,
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(files to load, cleaned batch rows, rejected rows, new rows to append).
-
-    Pure transforms, shared by the batch job and the streaming micro-batches.  With
-    ``prune_years`` the key check reads only the stored review_year partitions the batch
-    touches; leave it off when nothing partitioned is stored yet.
+    staging: str | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(files to load, cleaned batch rows, rejected rows, new rows to append, stored rows
+    per batch key).
+
+    Shared by the batch job and the streaming micro-batches.  The table is read once: the
+    stored rows of every batch key are counted (``_stored``), and both the new rows and a
+    later reconciliation come from those counts.  With ``prune_years`` that count reads only
+    the stored review_year partitions the batch touches; leave it off while nothing
+    partitioned is stored.  With ``staging`` (a fresh shared folder) the counts and then
+    the new rows (an anti join against those batch-sized counts) are each written once
+    there, so later steps never read the table again and use exactly the rows appended.
     """
     load = dedup.new_files(files, ledger, (".csv",))
     batch = landing_rows.join(load.select("file_name"), "file_name", "left_semi")
@@ -141,11 +147,17 @@ def plan_idempotent_batch(
         "file_name", "row_no", F.col("_reasons").alias("reasons")
     )
     accepted = cleaned.filter(F.col("_reasons") == "").drop("_reasons")
+    keys = cleaned.select(*RECORD_KEY, "review_year").distinct()
+    before = dedup.key_counts_for(current, keys, "review_year" if prune_years else None)
+    if staging:
+        before = stage(before, f"{staging}/key_counts")
     best = dedup.keep_best_per_key(accepted)
-    new = dedup.insert_new_only(
-        best, current, partition_col="review_year" if prune_years else None
-    ).select(*LOADED_SCHEMA.fieldNames())
-    return load, cleaned.drop("_reasons"), rejected, new
+    new = best.join(before.select(*RECORD_KEY), RECORD_KEY, "left_anti").select(
+        *LOADED_SCHEMA.fieldNames()
+    )
+    if staging:
+        new = stage(new, f"{staging}/new")
+    return load, cleaned.drop("_reasons"), rejected, new, before
 
 
 def ingest_idempotent(
@@ -162,12 +174,14 @@ def ingest_idempotent(
     (with ``reconciliation_location``) the per-file key reconciliation."""
     spark = table.spark
     ledger = read_ledger(spark, ledger_existing, ledger_location)
-    load, cleaned, rejected, new = plan_idempotent_batch(
-        files, ledger, landing_rows, table.current(), prune_years=table.exists()
+    load, cleaned, rejected, new, before = plan_idempotent_batch(
+        files,
+        ledger,
+        landing_rows,
+        table.current(),
+        prune_years=table.exists(),
+        staging=scratch_dir(spark, "staged-load"),
     )
-    # Stage the plan's decisions before writing, so the appended rows are exactly the ones
-    # checked against the table as it was before this run.
-    new = stage(new, scratch_dir(spark, "staged-new"))
     rejected.write.mode("append").parquet(quarantine_location)
     table.append(new)
     (
@@ -181,7 +195,15 @@ def ingest_idempotent(
         .write.mode("append")
         .parquet(ledger_location)
     )
-    recon = dedup.reconcile(cleaned.select("file_name", *RECORD_KEY), table.current())
+    # Stored rows per key after the append: the counts from before plus one per new row,
+    # so the table is not read a second time.
+    after = (
+        before.select(*RECORD_KEY, "_stored")
+        .unionByName(new.select(*RECORD_KEY).withColumn("_stored", F.lit(1).cast("long")))
+        .groupBy(*RECORD_KEY)
+        .agg(F.sum("_stored").alias("_stored"))
+    )
+    recon = dedup.reconcile_counts(cleaned.select("file_name", *RECORD_KEY), after)
     if reconciliation_location:
         recon.withColumn("reconciled_at", F.current_timestamp()).write.mode("append").parquet(
             reconciliation_location

@@ -49,12 +49,15 @@ def load_files_batch(
     """Load the files of one micro-batch (see module notes)."""
     spark = table.spark
     ledger = read_ledger(spark, ledger_existing, ledger_location)
-    load, _, rejected, new = plan_idempotent_batch(
-        files, ledger, rows_for(files), table.current(), prune_years=table.exists()
+    load, _, rejected, new, _ = plan_idempotent_batch(
+        files,
+        ledger,
+        rows_for(files),
+        table.current(),
+        prune_years=table.exists(),
+        staging=f"{quarantine_location}/../staged/batch_id={batch_id}",
     )
-    staged = f"{quarantine_location}/../staged/batch_id={batch_id}"
-    load = stage(load, f"{staged}/files")
-    new = stage(new, f"{staged}/rows")
+    load = stage(load, f"{quarantine_location}/../staged/batch_id={batch_id}/files")
     rejected.write.mode("overwrite").parquet(f"{quarantine_location}/batch_id={batch_id}")
     table.append(new)
     load.select(
