@@ -44,10 +44,13 @@ def load_files_batch(
     ledger_existing: DataFrame,
     ledger_location: str,
     quarantine_location: str,
+    staging_location: str,
     batch_id: int,
 ) -> None:
-    """Load the files of one micro-batch (see module notes)."""
+    """Load the files of one micro-batch (see module notes).  Intermediate results go to
+    ``<staging_location>/batch_id=<n>``, replaced if the batch is replayed."""
     spark = table.spark
+    staging = f"{staging_location}/batch_id={batch_id}"
     ledger = read_ledger(spark, ledger_existing, ledger_location)
     load, _, rejected, new, _ = plan_idempotent_batch(
         files,
@@ -55,9 +58,9 @@ def load_files_batch(
         rows_for(files),
         table.current(),
         prune_years=table.exists(),
-        staging=f"{quarantine_location}/../staged/batch_id={batch_id}",
+        staging=staging,
     )
-    load = stage(load, f"{quarantine_location}/../staged/batch_id={batch_id}/files")
+    load = stage(load, f"{staging}/files")
     rejected.write.mode("overwrite").parquet(f"{quarantine_location}/batch_id={batch_id}")
     table.append(new)
     load.select(
@@ -90,7 +93,14 @@ def stream_file_loads(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         load_files_batch(
-            table, batch, rows_for, ledger_existing, ledger_location, quarantine_location, batch_id
+            table,
+            batch,
+            rows_for,
+            ledger_existing,
+            ledger_location,
+            quarantine_location,
+            f"{checkpoint}/staged",
+            batch_id,
         )
 
     writer = arrivals.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
@@ -130,7 +140,14 @@ def stream_event_loads(
         current_listing = listing() if callable(listing) else listing
         files = current_listing.join(paths, "path", "left_semi")
         load_files_batch(
-            table, files, rows_for, ledger_existing, ledger_location, quarantine_location, batch_id
+            table,
+            files,
+            rows_for,
+            ledger_existing,
+            ledger_location,
+            quarantine_location,
+            f"{checkpoint}/staged",
+            batch_id,
         )
 
     writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
