@@ -17,7 +17,7 @@ from reviewlake.operators import analytics, cleaning, dedup, insights, legacy, m
 from reviewlake.operators import validation
 from reviewlake.plans import exports, ingest
 from reviewlake.plans.table import ReviewTable, existing_data_profile
-from reviewlake.schema import LOADED_SCHEMA, REVIEW_COLUMNS
+from reviewlake.schema import LOADED_SCHEMA, REVIEW_COLUMNS, TABLE_NAMES
 from reviewlake.session import scratch_dir
 from reviewlake.sources.tables import read_table, table_path
 
@@ -243,7 +243,7 @@ GROUP BY review_year ORDER BY review_year
 def run_sql(spark: SparkSession, tables_dir: str, statement: str, **args) -> DataFrame:
     """Run an analyst's Spark SQL statement; ``{reviews}`` (and any other stored table name
     in braces) refers to that table, and ``args`` are bound as named parameters."""
-    names = [n for n in ("reviews", "landing_rows", "ingest_runs") if "{" + n + "}" in statement]
+    names = [n for n in sorted(TABLE_NAMES) if "{" + n + "}" in statement]
     frames = {n: read_table(spark, tables_dir, n) for n in names}
     return spark.sql(statement, args or None, **frames)
 

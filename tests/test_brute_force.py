@@ -146,3 +146,15 @@ def test_anomaly_rules_on_made_up_messages(spark):
     assert got[2] == "extreme_without_text"
     assert got[3] == "arrived_late"
     assert got[4] == ""
+
+
+def test_run_sql_binds_tables_and_parameters(spark):
+    d = tables_dir("odd")
+    out = jobs.run_sql(
+        spark,
+        d,
+        "SELECT count(*) AS n FROM {ingest_runs} WHERE status = :status",
+        status="failed",
+    ).first()
+    expected = sum(1 for r in _rows("odd", "ingest_runs") if r["status"] == "failed")
+    assert out.n == expected
