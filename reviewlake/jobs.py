@@ -468,7 +468,9 @@ def migrate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register four stored tables in a fresh catalog database (over their files) and
     migrate every table of that database to a new store."""
     database = f"reviewlake_src_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(
+        f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{scratch_dir(spark, 'catalog')}'"
+    )
     for name in ["reviews", "landing_rows", "file_ledger", "ingest_runs"]:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet "
