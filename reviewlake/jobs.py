@@ -448,9 +448,8 @@ def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialized_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Additive per-product-and-month aggregates stored as a table."""
-    location = scratch_dir(spark, "rollup")
-    exports.store_rollup(_reviews(spark, tables_dir), location)
-    return spark.read.parquet(location)
+    name = f"reviewlake_rollup_{uuid.uuid4().hex[:10]}"
+    return exports.store_rollup(_reviews(spark, tables_dir), scratch_dir(spark, "rollup"), name)
 
 
 def external_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,9 +130,14 @@ def append_summary(reviews: DataFrame, location: str) -> None:
     ).write.mode("append").parquet(location)
 
 
-def store_rollup(reviews: DataFrame, location: str) -> None:
-    """Store the per-(product, month) additive rollup, partitioned by month."""
-    analytics.materialized_rollup(reviews).write.mode("overwrite").parquet(location)
+def store_rollup(reviews: DataFrame, location: str, name: str | None = None) -> DataFrame:
+    """Store the per-(product, month) additive rollup at ``location`` (registered in the
+    catalog as ``name`` when given) and return the stored table."""
+    rollup = analytics.materialized_rollup(reviews)
+    if name:
+        return save_table(rollup, name, location)
+    rollup.write.mode("overwrite").parquet(location)
+    return reviews.sparkSession.read.parquet(location)
 
 
 def rollup_totals(rollup: DataFrame, by: list[str] | None = None) -> DataFrame:
