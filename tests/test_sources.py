@@ -151,3 +151,22 @@ def test_content_fingerprints_match_for_copies(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got["a.jsonl"] == got["copy_of_a.jsonl"] != got["b.jsonl"]
     assert got["a.jsonl"][0] == 5000
+
+
+def test_partitioned_copy_layout_and_compression(spark):
+    import glob
+
+    from reviewlake.plans import exports
+    from reviewlake.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="partitioned-") + "/out"
+    exports.write_partitioned(read_table(spark, tables_dir("odd"), "reviews"), folder)
+    files = glob.glob(f"{folder}/review_year=*/review_month=*/*.parquet")
+    assert files
+    assert glob.glob(f"{folder}/review_year=__HIVE_DEFAULT_PARTITION__/*")  # NULL timestamps
+    codecs = {
+        pq.ParquetFile(f).metadata.row_group(0).column(0).compression
+        for f in files
+        if pq.ParquetFile(f).metadata.num_row_groups
+    }
+    assert codecs == {"ZSTD"}
