@@ -170,3 +170,20 @@ def test_partitioned_copy_layout_and_compression(spark):
         if pq.ParquetFile(f).metadata.num_row_groups
     }
     assert codecs == {"ZSTD"}
+
+
+def test_external_table_points_at_the_stored_files(spark):
+    from reviewlake.plans import exports
+    from reviewlake.sources.tables import table_path
+
+    d = tables_dir("odd")
+    view = exports.declare_external_table(
+        spark, "ext_reviews_raw_test", "ext_reviews_view_test", table_path(d, "reviews")
+    )
+    rows = spark.sql("DESCRIBE TABLE EXTENDED ext_reviews_raw_test").collect()
+    info = {r.col_name: r.data_type for r in rows}
+    assert info["Type"] == "EXTERNAL"
+    assert info["Location"].rstrip("/").endswith(table_path(d, "reviews").rstrip("/"))
+    assert [f.dataType.simpleString() for f in view.schema.fields] == [
+        "float", "string", "string", "string", "string", "bigint", "int", "boolean"
+    ]
