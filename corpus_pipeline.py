@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import decontamination, jaccard_join, mixing, quality_classifier, training_order
-from reviewlake.llm.storage import read_documents, shared_folder, stored
+from reviewlake.llm.storage import read_documents, sent_if_small, shared_folder, stored
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         jaccard_join.linked_documents(docs).where("doc_id <> component_id").select("doc_id"),
         "near-duplicates",
     )
-    return docs.join(linked, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sent_if_small(linked), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         .select("doc_id").distinct(),
         "contaminated",
     )
-    return docs.join(held, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sent_if_small(held), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     copies = mixing.mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(
         F.max("copies").cast("int").alias("mixed_copies")
     )
-    taken = docs.join(stored(copies, "mix"), docs["doc_id"] == F.col("mixed_id"))
+    taken = docs.join(sent_if_small(stored(copies, "mix")), docs["doc_id"] == F.col("mixed_id"))
     copy = F.explode(F.sequence(F.lit(1), F.col("mixed_copies"))).alias("mixed_copy")
     return taken.select(*[docs[c] for c in docs.columns], copy).drop("mixed_copy")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm.arrays import paired, words
-from reviewlake.llm.storage import read_documents, stored
+from reviewlake.llm.storage import read_documents, sent_if_small, stored
 
 WINDOW = 5
 LEAST_SHARE = 0.75
@@ -75,7 +75,7 @@ def contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
         found.select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share")),
         "item-candidates",
     )
-    return found.join(_consistency(documents, items, found), ["doc_id", "item_id"], "left").select(
+    return found.join(_consistency(documents, items, found, wanted), ["doc_id", "item_id"], "left").select(
         "doc_id", "item_id", "share", F.coalesce("consistency", F.lit(1.0)).alias("consistency")
     ).where(F.col("consistency") >= LEAST_CONSISTENCY)
 
@@ -90,14 +90,18 @@ def _slots(frame: DataFrame, key: str, side: str) -> DataFrame:
     )
 
 
-def _consistency(documents: DataFrame, items: DataFrame, found: DataFrame) -> DataFrame:
+def _consistency(
+    documents: DataFrame, items: DataFrame, found: DataFrame, wanted: DataFrame
+) -> DataFrame:
     """For each candidate pair, how far every word of the item stands for one word of the document.
 
     A word of the item that meets several words of the document counts with the most frequent.
     """
-    ids = found.select("doc_id").distinct()
-    in_documents = _slots(documents.join(ids, "doc_id", "left_semi"), "doc_id", "theirs")
+    ids = sent_if_small(stored(found.select("doc_id").distinct(), "item-documents"))
     in_items = _slots(items, "item_id", "own")
+    in_documents = _slots(documents.join(ids, "doc_id", "left_semi"), "doc_id", "theirs").join(
+        wanted, "window", "left_semi"
+    )
     # one place in the document for each window of the item: the first
     met = (
         found.select("doc_id", "item_id").join(in_items, "item_id")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm.components import connected_components
-from reviewlake.llm.storage import read_documents, stored
+from reviewlake.llm.storage import read_documents, sent_if_small, stored
 from reviewlake.llm.words import WordHashes, shingles
 
 #: Sets link when 100 * intersection >= PERCENT * union.
@@ -94,7 +94,9 @@ def _shared_shingles(documents: DataFrame, candidates: DataFrame) -> DataFrame:
             sets = [np.unique(shingles(text, memo)).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"set_id": batch["doc_id"], "n": [len(s) for s in sets], "shingles": sets})
 
-    sets = documents.select("doc_id", "text").join(candidates, "doc_id", "left_semi").mapInPandas(
+    sets = documents.select("doc_id", "text").join(
+        sent_if_small(candidates), "doc_id", "left_semi"
+    ).mapInPandas(
         shingle_sets, "set_id long, n long, shingles array<long>"
     )
     single = stored(sets.select("set_id", "n", F.explode_outer("shingles").alias("shingle")), "shingles")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm.storage import read_documents
+from reviewlake.llm.storage import read_documents, sent_if_small
 
 #: A document is accepted from this score on.
 ACCEPTED = 0.3
@@ -147,7 +147,7 @@ def _held_out() -> Column:
 def fit_to_labels(documents: DataFrame, labels: DataFrame) -> Discriminant:
     """Fit to the labelled documents outside the held-out fifth."""
     known = labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
-    return fit(documents.select("doc_id", "text").join(known, "doc_id"))
+    return fit(documents.select("doc_id", "text").join(sent_if_small(known), "doc_id"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

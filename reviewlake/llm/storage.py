@@ -5,6 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of a few numbers that are sent to every executor at most, some 40 MB.
+BROADCAST_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession, label: str) -> str:
@@ -26,6 +30,12 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def sent_if_small(frame: DataFrame) -> DataFrame:
+    """A stored frame of ids and numbers, to be joined to texts: marked to be sent to every executor
+    if it has at most ``BROADCAST_ROWS`` rows, which spares the texts a shuffle."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
 def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables, ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm.storage import read_documents, shared_folder, stored
-from reviewlake.llm.tokenizing import PartCounts, count_batch
+from reviewlake.llm.tokenizing import count_batch, part_counts
 
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
 
@@ -48,9 +48,7 @@ def count_tokens(
         texts = texts.join(known, "content", "left_anti")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = count_batch(tokenizer_file)
-        if drops_white_space:
-            count = PartCounts(count)
+        count = part_counts(tokenizer_file) if drops_white_space else count_batch(tokenizer_file)
         for batch in batches:
             yield pd.DataFrame({"tokenizer": version, "content": batch["content"],
                                 "n_tokens": count(batch["text"])})

@@ -9,15 +9,17 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
-REMEMBERED_PARTS = 400_000
+REMEMBERED_PARTS = 1_000_000
 #: How byte-level vocabularies of this family split a text before merging.
 BYTE_LEVEL_PIECES = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: White space around a space: a split there could part a run that is one piece.
-_RUNS = re.compile(r"\s \s")
+#: White space after a space: a split there could part a run that is one piece.
+_RUNS = re.compile(r" \s")
 _LINE_ENDS = str.maketrans("\n", " ")
 
 
@@ -68,7 +70,7 @@ class PartCounts:
 
 
 class ByteLevelIds:
-    """Token ids of texts under a ``.tiktoken`` rank file, as little-endian 16-bit values."""
+    """Token ids of texts under a ``.tiktoken`` rank file, as 16-bit values."""
 
     def __init__(self, path: str):
         import tiktoken
@@ -84,10 +86,10 @@ class ByteLevelIds:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u2").tobytes()
+        return array("H", self.encoding.encode_ordinary(text)).tobytes()
 
     def __call__(self, text: str) -> bytes:
-        if "  " in text or _RUNS.search(text):
+        if _RUNS.search(text):
             return self._encode(text)
         first, *rest = text.split(" ")
         known = self.known
@@ -100,3 +102,15 @@ class ByteLevelIds:
                 found = known[part] = self._encode(" " + part)
             ids.append(found)
         return b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def part_counts(path: str) -> PartCounts:
+    """The worker process's own counts for a tokenizer, kept from task to task."""
+    return PartCounts(count_batch(path))
+
+
+@lru_cache(maxsize=1)
+def byte_level_ids(path: str) -> ByteLevelIds:
+    """The worker process's own ids for a rank file, kept from task to task."""
+    return ByteLevelIds(path)

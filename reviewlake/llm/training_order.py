@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm.storage import read_documents, shared_folder, stored
-from reviewlake.llm.tokenizing import ByteLevelIds
+from reviewlake.llm.tokenizing import byte_level_ids
 from reviewlake.llm.words import mixed
 
 SEQUENCE_TOKENS = 2048
@@ -74,7 +74,7 @@ def write_training_order(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, bytes, int]]:
         """Sequences of a partition: their documents, ids and number of ids before padding."""
-        encode = ByteLevelIds(ranks_file)
+        encode = byte_level_ids(ranks_file)
         end = int(encode.end_of_text).to_bytes(2, "little")
         stride = 2 * sequence_tokens
         pending, held = bytearray(), []
