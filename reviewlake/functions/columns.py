@@ -6,7 +6,7 @@ so no job needs a Python UDF for parsing, dates or rounding.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
@@ -106,3 +106,21 @@ def month_name(month: Column | str) -> Column:
     """Three-letter English month name of a month number 1-12."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
     return F.try_element_at(names, _col(month))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object, with JSON white space around it at most.
+
+    It must be valid both as the one item of an array and as the one field of an object, which
+    rules out a second value, a stray bracket or other text after the object.  Repeated keys are
+    accepted when :func:`accept_repeated_keys` was called for the session.
+    """
+    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
+    starts = F.btrim(text, F.lit(" \t\n\r")).startswith("{")
+    return F.coalesce(starts & item.isNotNull() & field.isNotNull(), F.lit(False))
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -527,7 +527,7 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/alerts",
         f"{root}/checkpoint",
     )
-    return spark.read.parquet(f"{root}/alerts")
+    return spark.read.parquet(f"{root}/alerts").drop("batch_id")
 
 
 def _file_stream_job(spark: SparkSession, tables_dir: str, label: str, events: bool) -> DataFrame:

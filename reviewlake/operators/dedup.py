@@ -159,15 +159,15 @@ def keep_best_per_key(
     order (default most helpful votes, then the greatest text, then the greatest title;
     NULL is lowest).  With ``lowest`` the smallest wins.  NULL key parts group together.
 
-    This is an aggregation (``max_by``/``min_by`` over a struct), so each map task keeps
+    This is an aggregation (``max``/``min`` of the row as a struct), so each map task keeps
     only its best row per key before the shuffle: a key repeated many times is reduced
     where it is read instead of being sorted in one task.
     """
     rank = rank or ["helpful_vote", "text", "title"]
-    order = F.struct(*[F.col(c) for c in rank])
-    row = F.struct(*[F.col(c) for c in df.columns])
-    pick = F.min_by(row, order) if lowest else F.max_by(row, order)
-    return df.groupBy(*key).agg(pick.alias("_best")).select("_best.*")
+    # the ranking columns come first, so the row is compared by them; each value is held once
+    row = F.struct(*rank, *[c for c in df.columns if c not in rank])
+    pick = F.min(row) if lowest else F.max(row)
+    return df.groupBy(*key).agg(pick.alias("_best")).select(*[F.col("_best")[c].alias(c) for c in df.columns])
 
 
 def dedup_records(reviews: DataFrame) -> DataFrame:
@@ -180,6 +180,16 @@ def stored_keys(reviews: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:
     return reviews.select(*key).dropna(how="any", subset=key)
 
 
+def in_partitions_of(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
+    """Stored rows in the partitions that ``batch`` has rows for, and in the NULL partition.
+
+    A timestamp without a valid date has a NULL year, which no join on equality finds.
+    """
+    listed = stored.join(batch.select(partition_col).distinct(), partition_col, "left_semi")
+    unlisted = stored.where(F.col(partition_col).isNull())
+    return listed.select(*stored.columns).union(unlisted)
+
+
 def insert_new_only(
     batch: DataFrame,
     reviews: DataFrame,
@@ -194,15 +204,8 @@ def insert_new_only(
     pruning), so a load reads only the years it touches.
     """
     if partition_col and partition_col in batch.columns and partition_col in reviews.columns:
-        keys = [*key, partition_col]
-        years = batch.select(partition_col).distinct()
         # A semi join on the partition column is prunable at runtime; the anti join is not.
-        stored = (
-            reviews.select(*keys)
-            .dropna(how="any", subset=keys)
-            .join(years, partition_col, "left_semi")
-        )
-        return batch.join(stored, keys, "left_anti")
+        reviews = in_partitions_of(reviews, batch, partition_col)
     return batch.join(stored_keys(reviews, key), key, "left_anti")
 
 
@@ -261,7 +264,7 @@ def key_counts_for(
     ``review_year``), only the stored partitions the keys can fall in are read.
     """
     if partition_col and partition_col in keys.columns and partition_col in reviews.columns:
-        reviews = reviews.join(keys.select(partition_col).distinct(), partition_col, "left_semi")
+        reviews = in_partitions_of(reviews, keys, partition_col)
     return stored_key_counts(reviews, keys)
 
 

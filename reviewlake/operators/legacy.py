@@ -14,32 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import collapse_whitespace, is_blank, parse_number, utc_date
-from reviewlake.functions.columns import INTEGER_TEXT, NUMBER_TEXT
+from reviewlake.functions.columns import (
+    INTEGER_TEXT,
+    NUMBER_TEXT,
+    accept_repeated_keys,
+    is_json_object,
+)
 from reviewlake.schema import LEGACY_COLUMNS, LEGACY_TEXT_SCHEMA
 
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
-# JSON white space around a document (space, tab, line feed, carriage return).
-_JSON_WS = "[ \\t\\n\\r]*"
-
-
-def is_object_line(line: Column) -> Column:
-    """True when the line is one JSON object with optional JSON white space around it.
-
-    ``json_object_keys`` is NULL for invalid JSON and for valid JSON that is not an object
-    (numbers, strings, null, arrays); repeated keys are accepted.  The text must also start
-    with '{' and end with '}' once the white space is removed, which rejects a leading
-    byte-order mark and text after the object.
-    """
-    body = F.btrim(line, F.lit(" \t\n\r"))
-    return F.coalesce(
-        F.json_object_keys(line).isNotNull() & body.startswith("{") & body.endswith("}"),
-        F.lit(False),
-    )
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one JSON object: (file_name, line_no, line)."""
-    return lines.filter(~is_blank(F.col("line")) & ~is_object_line(F.col("line"))).select(
+    accept_repeated_keys(lines.sparkSession)
+    return lines.filter(~is_blank(F.col("line")) & ~is_json_object(F.col("line"))).select(
         "file_name", "line_no", "line"
     )
 
@@ -85,7 +74,8 @@ def convert_lines(lines: DataFrame) -> DataFrame:
     from their text form; a value's JSON type is looked up only where text alone cannot
     tell (a fractional epoch time, a zero that may be a number or text).
     """
-    parsed = lines.filter(is_object_line(F.col("line"))).select(
+    accept_repeated_keys(lines.sparkSession)
+    parsed = lines.filter(is_json_object(F.col("line"))).select(
         "file_name",
         "line_no",
         "line",
@@ -121,9 +111,13 @@ def convert_lines(lines: DataFrame) -> DataFrame:
 
     def nested(field: str) -> Column:
         t = txt(field)
+        # "false" or "[1,2]" can also be a text, which is kept as it is
+        is_text = F.when(
+            t.startswith("{") | t.startswith("[") | (t == "false"), _kind(v, field) == "STRING"
+        ).otherwise(F.lit(False))
         empty = t.isNull() | t.isin("", "[]", "{}", "false") | _is_zero_number(v, field, t)
         as_json = F.when(t.startswith("{") | t.startswith("["), spaced_json(t)).otherwise(t)
-        return F.when(empty, F.lit("")).otherwise(as_json)
+        return F.when(is_text, t).when(empty, F.lit("")).otherwise(as_json)
 
     cols = {
         "overall": overall,

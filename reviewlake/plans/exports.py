@@ -101,11 +101,12 @@ def write_partitioned(
 ) -> None:
     """Overwrite ``folder`` with compressed Parquet partitioned by UTC year and month.
 
-    Rows are clustered by the partition columns first, so each task writes few partitions.
+    Rows are clustered by the partition columns first, so each task writes few partitions.  The
+    rest of the record key lets a product's month spread over tasks.
     """
     (
         with_year_month(reviews)
-        .repartitionByRange(*by, "asin")
+        .repartitionByRange(*by, "asin", "timestamp", "user_id")
         .sortWithinPartitions(*by, "asin")
         .write.mode("overwrite")
         .option("compression", codec)

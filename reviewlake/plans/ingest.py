@@ -182,7 +182,11 @@ def ingest_idempotent(
         prune_years=table.exists(),
         staging=scratch_dir(spark, "staged-load"),
     )
-    rejected.write.mode("append").parquet(quarantine_location)
+    # a file that is loaded again after a crash replaces its own rejects
+    (
+        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name").parquet(quarantine_location)
+    )
     table.append(new)
     (
         load.select(
@@ -219,14 +223,16 @@ def read_ledger(spark: SparkSession, existing: DataFrame, location: str) -> Data
     return base if recorded is None else base.unionByName(recorded.select(*LEDGER_COLUMNS))
 
 
-def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
+def read_if_exists(
+    spark: SparkSession, location: str, schema: str | None = None
+) -> DataFrame | None:
     """The Parquet data at ``location``, or None when nothing was written there yet."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(location)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    return spark.read.parquet(location)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 
 def upsert_records(table: ReviewTable, batch_rows: DataFrame, staging: str) -> DataFrame:
@@ -240,9 +246,7 @@ def upsert_records(table: ReviewTable, batch_rows: DataFrame, staging: str) -> D
     rank = ["helpful_vote", "text", "title", "file_name", "row_no"]
     cleaned = cleaning.clean_landing_rows(batch_rows, keep=["file_name", "row_no"])
     incoming = dedup.keep_best_per_key(cleaned, rank).select(*LOADED_SCHEMA.fieldNames())
-    years = incoming.select("review_year").distinct()
-    # A semi join on the partition column lets Spark prune stored partitions at runtime.
-    affected = table.stored().join(years, "review_year", "left_semi")
+    affected = dedup.in_partitions_of(table.stored(), incoming, "review_year")
     merged = dedup.upsert(affected, incoming)
     merged.write.mode("overwrite").partitionBy("review_year").parquet(staging)
     (

@@ -20,8 +20,8 @@ from reviewlake.operators import dedup
 from reviewlake.plans.ingest import (
     INGEST_IDEMPOTENT_SQL,
     LEDGER_COLUMNS,
-    read_ledger,
     plan_idempotent_batch,
+    read_if_exists,
 )
 from reviewlake.plans.table import ReviewTable
 from reviewlake.schema import LOADED_SCHEMA
@@ -31,7 +31,6 @@ from reviewlake.streaming.messages import (
     STREAM_MESSAGES_SQL,
     apply_trigger,
     clean_messages,
-    dedup_redeliveries,
     parse_messages,
     run_or_return,
 )
@@ -51,7 +50,12 @@ def load_files_batch(
     ``<staging_location>/batch_id=<n>``, replaced if the batch is replayed."""
     spark = table.spark
     staging = f"{staging_location}/batch_id={batch_id}"
-    ledger = read_ledger(spark, ledger_existing, ledger_location)
+    # a replayed batch does not count the files that it recorded itself as known
+    ledger = ledger_existing.select(*LEDGER_COLUMNS)
+    recorded = read_if_exists(spark, ledger_location)
+    if recorded is not None:
+        others = recorded.where(F.col("batch_id") != batch_id)
+        ledger = ledger.unionByName(others.select(*LEDGER_COLUMNS))
     load, _, rejected, new, _ = plan_idempotent_batch(
         files,
         ledger,
@@ -69,7 +73,9 @@ def load_files_batch(
         F.lower(F.col("etag")).alias("checksum"),
         F.current_timestamp().alias("processed_at"),
         F.lit("success").alias("status"),
-    ).select(*LEDGER_COLUMNS).write.mode("append").parquet(ledger_location)
+    ).select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(
+        f"{ledger_location}/batch_id={batch_id}"
+    )
 
 
 def stream_file_loads(
@@ -159,14 +165,14 @@ def stream_new_keys(
     table: ReviewTable,
     messages: DataFrame,
     checkpoint: str,
-    delay: str = "1 hour",
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> list:
     """Append streamed messages whose record key the table does not hold yet.
 
     Among new messages sharing a key, the earliest (msg_time, msg_partition, msg_offset)
-    wins.  The anti join against the table makes a replayed batch append nothing.
+    wins.  The anti join against the table makes a replayed batch append nothing, and drops
+    redelivered messages, however late, as their keys are stored.
     """
     staging = f"{checkpoint}/staged"
 
@@ -181,7 +187,7 @@ def stream_new_keys(
         )
         table.append(stage(new, f"{staging}/batch_id={batch_id}"))
 
-    parsed = dedup_redeliveries(parse_messages(messages), delay)
+    parsed = parse_messages(messages)
     writer = parsed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     query = apply_trigger(writer, available_now, processing_time).start()
     return run_or_return([query], available_now and not processing_time)
