@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators import analytics, cleaning, dedup, insights, legacy, monitoring
-from reviewlake.operators import validation
+from reviewlake.operators import sentiment, trends, validation
 from reviewlake.plans import exports, ingest
 from reviewlake.plans.table import ReviewTable, existing_data_profile
 from reviewlake.schema import LOADED_SCHEMA, REVIEW_COLUMNS, TABLE_NAMES
@@ -119,6 +119,26 @@ def title_length_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.title_length_buckets(_reviews(spark, tables_dir))
 
 
+def product_rating_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products' mean rating in the last year against their own past."""
+    return trends.product_rating_change(_reviews(spark, tables_dir))
+
+
+def complaint_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words by how much more often negative reviews use them than positive ones."""
+    return trends.complaint_terms(_reviews(spark, tables_dir))
+
+
+def review_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected reviews in each month of the coming year."""
+    return trends.review_forecast(_reviews(spark, tables_dir))
+
+
+def sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learned probability that each review text is positive."""
+    return sentiment.sentiment_model(_reviews(spark, tables_dir))
+
+
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly series of rows, mean rating, distinct products and users."""
     return analytics.monthly_trend(_reviews(spark, tables_dir))
@@ -396,9 +416,27 @@ def ingest_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.stored()
 
 
+def load_day_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing folder loaded one day at a time into one lasting table; what each day added."""
+    root = scratch_dir(spark, "day-by-day")
+    return ingest.load_day_by_day(
+        ReviewTable(spark, f"{root}/table", existing=_reviews(spark, tables_dir)),
+        read_table(spark, tables_dir, "landing_files"),
+        _landed(spark, tables_dir),
+        read_table(spark, tables_dir, "file_ledger"),
+        f"{root}/ledger",
+        f"{root}/rejects",
+    )
+
+
 # --- run log ---------------------------------------------------------------------------
 
 
+def hourly_ingestion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly ingestion health from the run log, flagging hours that need attention."""
+    return monitoring.hourly_ingestion_metrics(read_table(spark, tables_dir, "ingest_runs"))
+
+
 def ingestion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily ingestion health from the run log."""
     return monitoring.ingestion_metrics(read_table(spark, tables_dir, "ingest_runs"))

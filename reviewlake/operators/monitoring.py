@@ -57,6 +57,22 @@ def ingestion_metrics(runs: DataFrame, granularity: str = "day") -> DataFrame:
     )
 
 
+def hourly_ingestion_metrics(
+    runs: DataFrame, max_error_rate: float = 0.05, max_duration_s: float = 600.0
+) -> DataFrame:
+    """One row per UTC hour with runs: attempts by status, volume, durations and an ``alert`` for
+    hours above either limit (equal values do not alert)."""
+    slow = runs.groupBy(_utc_hour("started_at").alias("hour")).agg(
+        F.count_if(F.col("duration_s") > max_duration_s).alias("slow_runs")
+    )
+    alert = (F.col("error_rate") > max_error_rate) | (F.col("slow_runs") > 0)
+    return (
+        ingestion_metrics(runs, "hour").drop("p95_duration_s", "rows_per_minute").join(slow, "hour")
+        .withColumn("alert", F.coalesce(alert, F.lit(False)))
+        .orderBy("hour")
+    )
+
+
 def ingestion_alerts(
     runs: DataFrame,
     max_error_rate: float = 0.05,

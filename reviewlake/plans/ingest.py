@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.functions import utc_date
 from reviewlake.operators import cleaning, dedup, legacy
 from reviewlake.plans.table import LoadReport, ReviewTable, append_with_report
 from reviewlake.schema import LEGACY_COLUMNS, LOADED_SCHEMA, RECORD_KEY
@@ -215,6 +216,40 @@ def ingest_idempotent(
     return IdempotentLoad(appended=new, rejected=rejected, reconciliation=recon, files=load)
 
 
+def load_day_by_day(
+    table: ReviewTable,
+    files: DataFrame,
+    landing_rows: DataFrame,
+    ledger_existing: DataFrame,
+    ledger_location: str,
+    quarantine_location: str,
+) -> DataFrame:
+    """Run the replay-safe load once for each UTC day on which files changed, in order, on one table
+    and ledger; one row per day with what it added.
+
+    Running a day again adds nothing.  Days are few (one per date); rows never reach the driver.
+    """
+    spark = table.spark
+    dated = files.withColumn("load_day", utc_date(F.unix_millis("modified_at")))
+    days = [r.load_day for r in dated.select("load_day").distinct().orderBy("load_day").collect()]
+    report = []
+    for day in days:
+        load = ingest_idempotent(
+            table, dated.where(F.col("load_day") == F.lit(day)).drop("load_day"), landing_rows,
+            ledger_existing, ledger_location, quarantine_location,
+        )
+        read = landing_rows.join(load.files.select("file_name"), "file_name", "left_semi")
+        report.append((
+            day, load.files.count(), read.count(), load.rejected.count(), load.appended.count(),
+            table.current().count(),
+        ))
+    return spark.createDataFrame(
+        report,
+        "load_day date, files_loaded bigint, rows_read bigint, rows_rejected bigint, "
+        "rows_appended bigint, table_rows bigint",
+    )
+
+
 def read_ledger(spark: SparkSession, existing: DataFrame, location: str) -> DataFrame:
     """The ledger as earlier runs left it: ``existing`` rows plus those recorded at
     ``location`` (if any)."""
