@@ -205,15 +205,17 @@ def _compared(sets: DataFrame) -> DataFrame:
     main = placed.groupBy("cluster", "part").agg(F.count("*").alias("n")).groupBy("cluster").agg(
         F.max(F.struct("n", "part"))["part"].alias("main")
     )
-    apart = placed.join(main, "cluster").where("part <> main").select("cluster", "set_id")
+    # a cluster can hold most sets, so what is known of each cluster goes to the sets
+    apart = placed.join(sent_if_small(stored(main, "main-parts")), "cluster").where("part <> main").select("cluster", "set_id")
     groups = apart.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_groups"))
     apart = stored(
-        apart.join(groups, "cluster")
+        apart.join(sent_if_small(stored(groups, "groups-apart")), "cluster")
         .withColumn("group", F.pmod(F.xxhash64("set_id"), F.col("n_groups")).cast("int")),
         "sets-apart",
     )
     asking = large.join(apart.select("set_id", "group"), "set_id").withColumn("block", F.explode(every_block))
-    asked = large.join(apart.select("cluster", "n_groups").distinct(), "cluster").withColumn(
+    split = stored(apart.select("cluster", "n_groups").distinct(), "split-clusters")
+    asked = large.join(sent_if_small(split), "cluster").withColumn(
         "group", F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1))
     )
     rest = asking.unionByName(asked.drop("n_groups"))
