@@ -31,17 +31,26 @@ from reviewlake.llm.words import WordHashes, shingles
 PERCENT = 75
 #: Sets of a cluster that one block holds, about.
 BLOCK = 128
+#: Texts whose sets a task holds at a time.
+TEXTS = 1000
 #: Shingles with a hash below this share of all are looked up to leave out sets without a partner.
 #: It must exceed the quarter that a linked set may have alone, with room for chance.
 LOOKED_UP = 0.375
 
 
+def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, at most ``TEXTS`` at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield batch.iloc[start : start + TEXTS]
+
+
 def _signed(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, content``: the size of each document's set and a digest of it."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo = WordHashes()
-        for batch in batches:
+        for batch in _in_parts(batches):
             sets = [np.unique(shingles(text, memo)) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],
@@ -64,7 +73,7 @@ def _lonely_shingles(documents: DataFrame) -> DataFrame:
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo, done = WordHashes(), set()
         limit = np.uint64(LOOKED_UP * 2**64)
-        for batch in batches:
+        for batch in _in_parts(batches):
             rows = []
             for text in batch["text"]:
                 own = np.unique(shingles(text, memo))
@@ -90,7 +99,7 @@ def _shared_shingles(documents: DataFrame, candidates: DataFrame) -> DataFrame:
 
     def shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo = WordHashes()
-        for batch in batches:
+        for batch in _in_parts(batches):
             sets = [np.unique(shingles(text, memo)).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"set_id": batch["doc_id"], "n": [len(s) for s in sets], "shingles": sets})
 

@@ -14,6 +14,8 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 REMEMBERED_PARTS = 1_000_000
+#: Fewer where their ids are kept, which take more memory than counts, also between tasks.
+REMEMBERED_IDS = 300_000
 #: How byte-level vocabularies of this family split a text before merging.
 BYTE_LEVEL_PIECES = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -93,7 +95,7 @@ class ByteLevelIds:
             return self._encode(text)
         first, *rest = text.split(" ")
         known = self.known
-        if len(known) > REMEMBERED_PARTS:
+        if len(known) > REMEMBERED_IDS:
             known.clear()
         ids = [self._encode(first)]
         for part in rest:

@@ -19,7 +19,7 @@ _MULTIPLIERS = np.array(
 class WordHashes(dict):
     """Hash of each word, remembered for words seen before (``LIMIT`` at most)."""
 
-    LIMIT = 500_000
+    LIMIT = 100_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
