@@ -187,3 +187,16 @@ def test_external_table_points_at_the_stored_files(spark):
     assert [f.dataType.simpleString() for f in view.schema.fields] == [
         "float", "string", "string", "string", "string", "bigint", "int", "boolean"
     ]
+
+
+def test_unreadable_review_documents_are_set_aside(spark, tmp_path):
+    # made-up documents; the second is cut off on purpose
+    from reviewlake.sources.files import read_review_documents
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.json").write_text('[{"product": {"asin": "x"}, "review": {"rating": 4.0}}]')
+    (tmp_path / "in/b.json").write_text('{"product": {"asin": ')
+    rows, unreadable = read_review_documents(spark, f"{tmp_path}/in", f"{tmp_path}/staged")
+    assert [(r["asin"], r["rating"]) for r in rows.collect()] == [("x", 4.0)]
+    assert [r["document"] for r in unreadable.collect()] == ['{"product": {"asin": ']
+    assert unreadable.count() == 1
