@@ -96,6 +96,19 @@ def test_repeated_passages(documents):
     assert repeated_passages.repeated_passages(documents({})).count() == 0
 
 
+def test_passages_after_looser_variants(documents):
+    passage = text(1000, 60)
+    words = passage.split(" ")
+    texts = {}
+    for k in range(20):  # four edits leave no two variants similar enough
+        variant = [f"edit{k}x{i}" if i % 15 == k % 15 else w for i, w in enumerate(words)]
+        texts[k] = f"{text(k + 100, 60)} {' '.join(variant)} {text(k + 200, 60)}"
+    texts |= {k: f"{text(k + 100, 60)} {passage} {text(k + 200, 60)}" for k in (30, 31)}
+    found = repeated_passages.repeated_passages(documents(texts)).where("doc_id >= 30").collect()
+    assert {r["doc_id"] for r in found} == {31}
+    assert all((r["first_word"], r["end_word"], r["similarity"]) == (60, 120, 1.0) for r in found)
+
+
 def test_contaminated(spark, documents):
     rows = [(1, "Anna has 12 apples and gives 5 apples to Bert before Anna walks 3 km home again"),
             (2, text(2, 30)), (3, None), (4, ""), (5, "only three words")]
