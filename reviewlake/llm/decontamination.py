@@ -96,26 +96,48 @@ def _consistency(
     """For each candidate pair, how far every word of the item stands for one word of the document.
 
     A word of the item that meets several words of the document counts with the most frequent.
+    A pair with three quarters of these windows alike word for word is consistent.
     """
     ids = sent_if_small(stored(found.select("doc_id").distinct(), "item-documents"))
     in_items = _slots(items, "item_id", "own")
     in_documents = _slots(documents.join(ids, "doc_id", "left_semi"), "doc_id", "theirs").join(
         wanted, "window", "left_semi"
     )
-    # one place in the document for each window of the item: the first
-    met = (
+    same = F.col("own") == F.col("theirs")
+    # windows at one distance from the item's lie together in the document
+    placed = (
         found.select("doc_id", "item_id").join(in_items, "item_id")
         .join(in_documents, ["doc_id", "window"])
-        .groupBy("doc_id", "item_id", "own_at")
-        .agg(F.min(F.struct("theirs_at", "own", "theirs")).alias("first"))
+        .groupBy("doc_id", "item_id", (F.col("theirs_at") - F.col("own_at")).alias("shift"))
+        .agg(F.collect_set(F.struct("own_at", "own", "theirs", same.alias("same"))).alias("places"))
+    )
+    # one place for each window of the item: among the most others, then among the most literal ones
+    met = (
+        placed.select(
+            "doc_id", "item_id", F.size("places").alias("n"),
+            F.size(F.filter("places", lambda p: p["same"])).alias("n_same"),
+            (-F.col("shift")).alias("early"), F.explode("places").alias("place"),
+        )
+        .groupBy("doc_id", "item_id", F.col("place.own_at").alias("own_at"))
+        .agg(
+            F.max(F.struct("n", "n_same", "early", "place")).alias("best"),
+            F.max("place.same").cast("int").alias("literal"),
+        )
+        .select("doc_id", "item_id", "best.place.own", "best.place.theirs", "literal")
     )
+    literal = met.groupBy("doc_id", "item_id").agg(F.avg("literal").alias("literal"))
     pairs = met.select(
-        "doc_id", "item_id", F.explode(F.arrays_zip("first.own", "first.theirs")).alias("pair")
+        "doc_id", "item_id", F.explode(F.arrays_zip("own", "theirs")).alias("pair")
     ).where("pair.own IS NOT NULL")
     return (
         pairs.groupBy("doc_id", "item_id", "pair").agg(F.count("*").alias("n"))
         .groupBy("doc_id", "item_id", "pair.own").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
         .groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("n")).alias("consistency"))
+        .join(literal, ["doc_id", "item_id"])
+        .select(
+            "doc_id", "item_id",
+            F.when(F.col("literal") >= LEAST_SHARE, 1.0).otherwise(F.col("consistency")).alias("consistency"),
+        )
     )
 
 

@@ -123,3 +123,14 @@ def test_contaminated(spark, documents):
     assert found[11, 1] == 1.0 > found.get((18, 1), 0.0)
     assert decontamination.contaminated(documents({}), items).count() == 0
     assert decontamination.contaminated(documents(texts), items.limit(0)).count() == 0
+
+
+def test_items_with_runs_of_numbers_and_names(spark, documents):
+    numbers = "Sort these numbers 5 3 9 1 7 2 8 4 6 0 in ascending order"
+    names = "Which is longest: Rhine Elbe Oder Weser Ems Main Neckar Isar Inn Lech or none"
+    items = spark.createDataFrame([(1, numbers), (2, names)], "item_id long, text string")
+    earlier = "Sort these numbers 4 4 1 1 4 4 1 1 4 4 in ascending order"
+    texts = {10: f"{text(10)} {numbers} {text(11)}", 11: f"{text(12)} {names}", 12: f"{earlier} {text(13)} {numbers}"}
+    found = {(r["doc_id"], r["item_id"]): r["consistency"] for r in
+             decontamination.contaminated(documents(texts), items).collect()}
+    assert found == {(10, 1): 1.0, (11, 2): 1.0, (12, 1): 1.0}
