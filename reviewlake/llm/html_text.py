@@ -4,7 +4,8 @@ Every block of text on a page has a path of block elements from the root.  Block
 are judged together: by the mean length of their text and their mean count of punctuation marks,
 each smoothed over the neighbouring blocks, multiplied, and compared with a share of the best
 path's score.  So a one-word paragraph is kept when its siblings are prose.  Elements that by
-their name, class, id or role hold menus, notices and the like are left out beforehand.  If a path
+their name, class, id or role hold menus, notices and the like are left out beforehand, except
+those marked by class or id, and forms, that enclose the page's article or most of its prose.  If a path
 below an ``article`` or ``main`` element passes, all paths below such elements are the content.
 """
 
@@ -32,7 +33,7 @@ INLINE_ELEMENTS = {
     "strong", "sub", "sup", "time", "tt", "u", "var",
 }
 BOILERPLATE_ELEMENTS = {
-    "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "object",
+    "nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "object",
     "canvas", "video", "audio",
 }
 BOILERPLATE_ROLES = {
@@ -47,6 +48,11 @@ BOILERPLATE_NAMES = {
     "promotion", "related", "respond", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Words that a class or id may have besides; with any other word it names something else.
+NEUTRAL_NAMES = {
+    "area", "bar", "block", "bottom", "box", "container", "global", "inner", "left", "links", "list",
+    "main", "page", "primary", "right", "secondary", "section", "site", "top", "wrap", "wrapper",
+}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTENT_ELEMENTS = {"article", "main"}
 #: Elements whose start tag ends an open element of the same group.
@@ -68,24 +74,49 @@ THRESHOLD = 0.2
 
 
 def _is_boilerplate(name: str, attributes: str) -> bool:
-    if name in BOILERPLATE_ELEMENTS:
+    return name in BOILERPLATE_ELEMENTS or (
+        name not in ("html", "body") and "=" in attributes
+        and any(kind.lower() == "role" and "".join(values).lower() in BOILERPLATE_ROLES
+                for kind, *values in ATTRIBUTE.findall(attributes))
+    )
+
+
+def _may_be_boilerplate(name: str, attributes: str) -> bool:
+    """Whether the element is a form, or a whole class name or the id stands for boilerplate."""
+    if name == "form":
         return True
     if name in ("html", "body") or "=" not in attributes:
         return False
     for kind, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        if kind.lower() == "role":
-            if value.lower() in BOILERPLATE_ROLES:
+        for value in "".join(values).split() if kind.lower() != "role" else ():
+            parts = {part.lower() for part in NAME_PARTS.findall(value)}
+            if parts & BOILERPLATE_NAMES and parts <= BOILERPLATE_NAMES | NEUTRAL_NAMES:
                 return True
-        elif any(part.lower() in BOILERPLATE_NAMES for part in NAME_PARTS.findall(value)):
-            return True
     return False
 
 
+def _enclosing(blocks: list[tuple[tuple[str, ...], str, tuple[int, ...]]],
+               contents: list[tuple[int, ...]]) -> set[int]:
+    """Marked elements that enclose the page's article or, without one, most of its prose."""
+    if contents:
+        fewest = min(map(len, contents))
+        return {mark for marks in contents if len(marks) == fewest for mark in marks}
+    prose: dict[int, int] = defaultdict(int)
+    total = 0
+    for _, text, marks in blocks:
+        weight = len(text) * len(PUNCTUATION.findall(text))
+        total += weight
+        for mark in marks:
+            prose[mark] += weight
+    return {mark for mark, weight in prose.items() if 2 * weight > total}
+
+
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's blocks of text outside boilerplate elements, each with its tag path."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    open_elements: list[tuple[str, bool]] = []  # name, whether text in it is left out
+    blocks: list[tuple[tuple[str, ...], str, tuple[int, ...]]] = []
+    contents: list[tuple[int, ...]] = []  # for each article or main, the marked elements around it
+    # name, whether text in it is left out, places of the elements around it that may be boilerplate
+    open_elements: list[tuple[str, bool, tuple[int, ...]]] = []
     pieces: list[str] = []
 
     def end_block() -> None:
@@ -93,7 +124,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             text = WHITE_SPACE.sub(" ", html.unescape("".join(pieces))).strip()
             pieces.clear()
             if text:
-                blocks.append((tuple(name for name, _ in open_elements), text))
+                marks = open_elements[-1][2] if open_elements else ()
+                blocks.append((tuple(name for name, *_ in open_elements), text, marks))
 
     def add_text(text: str) -> None:
         if text and not (open_elements and open_elements[-1][1]):
@@ -148,12 +180,19 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             if open_elements[k][0] in SCOPES:
                 break
         hidden = bool(open_elements) and open_elements[-1][1]
-        in_content = any(n in CONTENT_ELEMENTS for n, _ in open_elements)
+        in_content = any(n in CONTENT_ELEMENTS for n, *_ in open_elements)
         if name in HEADINGS and hidden and in_content and open_elements[-1][0] == "header":
             hidden = False  # the headline of an article
-        open_elements.append((name, hidden or _is_boilerplate(name, found[3])))
+        hidden = hidden or _is_boilerplate(name, found[3])
+        marks = open_elements[-1][2] if open_elements else ()
+        if not hidden and _may_be_boilerplate(name, found[3]):
+            marks += (found.start(),)
+        if not hidden and name in CONTENT_ELEMENTS:
+            contents.append(marks)
+        open_elements.append((name, hidden, marks))
     end_block()
-    return blocks
+    kept = _enclosing(blocks, contents)
+    return [(path, text) for path, text, marks in blocks if kept.issuperset(marks)]
 
 
 def main_text(page: str | None) -> str:

@@ -24,6 +24,17 @@ def test_prose_is_found_without_semantic_markup():
     assert main_text(page) == f"{PROSE}\nShort.\n{PROSE}"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><p>{}</p></div>",
+    "<div class='elementor-widget-container'><p>{}</p></div>",
+    "<article class='post comments-open'><p>{}</p></article>",
+    "<div class='widget'><article><p>{}</p><div class='comments'><article>No, never.</article></div></article></div>",
+    "<form id=page><div class=sidebar><p>{}</p></div><div class='site-footer'>All rights, reserved.</div></form>",
+])
+def test_wrappers_named_like_boilerplate(page):
+    assert main_text(page.format(PROSE)) == PROSE
+
+
 @pytest.mark.parametrize("page", [None, "", " ", "<p>", "<script>x", "<!-- x", "<div class='", "<nav>a</nav>"])
 def test_pages_without_text(page):
     assert main_text(page) == ""
