@@ -49,6 +49,17 @@ def test_rules(documents):
     assert quality_rules.quality_rules(empty, quality_rules.likeness_table(empty, empty)).count() == 0
 
 
+def test_symbols_anywhere_in_words_count(documents):
+    # text corrupted on purpose: symbols after words are in the corpus, the others are new
+    good = {k: prose(k) for k in range(60)}
+    corpus = documents(good | {100 + k: prose(k).replace(" ", "$$$ ") for k in range(20)})
+    table = quality_rules.likeness_table(corpus, documents({k: "" for k in range(40)}))
+    before = {200 + k: prose(k).replace(" ", " $$$") for k in range(10)}
+    inside = {300 + k: re.sub(r"\S(?=\S)", "$", prose(k)) for k in range(10)}
+    scored = quality_rules.quality_rules(documents(good | before | inside), table)
+    assert {r["doc_id"] for r in scored.where("kept").collect()} == good.keys()
+
+
 def test_classifier(spark, documents):
     texts = {k: prose(k, 5 + k) for k in range(100)} | {k: prose(k).upper().replace(" ", "!! ") for k in range(100, 200)}
     labelled = documents(texts).selectExpr("text", "int(doc_id < 100) AS label")
