@@ -20,6 +20,7 @@ BYTE_LEVEL_PIECES = (
 )
 #: White space after a space: a split there could part a run that is one piece.
 _RUNS = re.compile(r" \s")
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _LINE_ENDS = str.maketrans("\n", " ")
 
 
@@ -45,6 +46,23 @@ def count_batch(path: str) -> Callable[[Iterable[str]], list[int]]:
     ]
 
 
+def byte_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a ``.tiktoken`` rank file with their ids."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+
+
+def spaced_parts(text: str) -> list[str]:
+    """The parts of a text between single spaces; runs of white space stay inside a part.
+
+    Under byte-pair vocabularies whose tokens hold white space only at their start or alone, the
+    tokens of a space and the text are those of a space and each part.
+    """
+    if text[:1] == " " or text[-1:] == " " or _RUNS.search(text):
+        return _SINGLE_SPACE.split(text)
+    return text.split(" ")
+
+
 class PartCounts:
     """Token counts of texts under a tokenizer that drops white space.
 
@@ -75,8 +93,7 @@ class ByteLevelIds:
     def __init__(self, path: str):
         import tiktoken
 
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+        ranks = byte_ranks(path)
         if max(ranks.values()) >= 2**16 - 1:
             raise ValueError("the vocabulary needs more than 16 bits an id")
         self.end_of_text = max(ranks.values()) + 1
