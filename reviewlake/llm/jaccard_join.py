@@ -91,23 +91,39 @@ def _lonely_shingles(documents: DataFrame) -> DataFrame:
     )
 
 
-def _shared_shingles(documents: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``set_id, n, shingles, rare``: sets that can link, with the shingles that others have too.
+def _candidate_sets(documents: DataFrame, candidates: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``set_id, n, shingles`` for each of the ``candidates`` (``doc_id, content``) once.
 
-    ``rare`` are those of its rarest shingles of which it shares one with every set it links with.
+    ``repeated`` are the ids that several rows of ``documents`` have.
     """
 
     def shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo = WordHashes()
         for batch in _in_parts(batches):
-            sets = [np.unique(shingles(text, memo)).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"set_id": batch["doc_id"], "n": [len(s) for s in sets], "shingles": sets})
+            sets = [np.unique(shingles(text, memo)) for text in batch["text"]]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "set_id": [_digest(s) for s in sets],
+                "n": [len(s) for s in sets], "shingles": [s.view(np.int64) for s in sets],
+            })
 
-    sets = documents.select("doc_id", "text").join(
-        sent_if_small(candidates), "doc_id", "left_semi"
-    ).mapInPandas(
-        shingle_sets, "set_id long, n long, shingles array<long>"
+    ids = sent_if_small(stored(candidates.select("doc_id").distinct(), "candidate-ids"))
+    sets = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInPandas(
+        shingle_sets, "doc_id long, set_id long, n long, shingles array<long>"
     )
+    if not repeated.isEmpty():
+        # rows with one id can be copies, or have other texts that another id stands for
+        wanted = candidates.withColumnRenamed("content", "set_id")
+        several = sets.join(repeated, "doc_id", "left_semi").join(wanted, ["doc_id", "set_id"], "left_semi")
+        once = several.groupBy("doc_id", "set_id").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+        sets = sets.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return sets.drop("doc_id")
+
+
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """``set_id, n, shingles, rare``: sets that can link, with the shingles that others have too.
+
+    ``rare`` are those of its rarest shingles of which it shares one with every set it links with.
+    """
     single = stored(sets.select("set_id", "n", F.explode_outer("shingles").alias("shingle")), "shingles")
     common = single.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     ranked = (
@@ -235,21 +251,27 @@ def linked_documents(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``documents`` (``doc_id, text``).
 
     ``component_id`` is the smallest ``doc_id`` that links lead to.  Texts that are NULL or without
-    words have no shingles and link with nothing, nor with each other.  Of rows with one ``doc_id``
-    and different texts, each counts.
+    words have no shingles and link with nothing, nor with each other.  Repeated rows count as one
+    text; of rows with one ``doc_id`` and different texts, each counts.  Rows with a NULL id link
+    only with equal sets.
     """
     signed = stored(_signed(documents), "shingle-sets")
-    sets = signed.where("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    sets = signed.where("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     candidates = stored(
         sets.join(_lonely_shingles(documents), "content", "left")
         .where(100 * F.coalesce("n_alone", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles"))
-        .select("doc_id"),
+        .select(F.col("first_id").alias("doc_id"), "content"),
         "candidates",
     )
-    shared = stored(_shared_shingles(documents, candidates), "shared-shingles")
+    repeated = stored(signed.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    shared = stored(_shared_shingles(_candidate_sets(documents, candidates, repeated)), "shared-shingles")
     components = connected_components(_compared(shared))
-    found = sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "content", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    placed = stored(
+        sets.join(components, F.col("content") == F.col("node"), "left").drop("node"), "placed-sets"
+    )
+    lowest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("lowest"))
+    found = placed.join(sent_if_small(stored(lowest, "component-ids")), "component", "left").select(
+        "content", "n_shingles", F.coalesce("lowest", "first_id").alias("component_id")
     )
     return signed.join(found, ["content", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

@@ -56,6 +56,22 @@ def test_linked_documents(documents, monkeypatch):
     assert jaccard_join.linked_documents(documents([(1, "a b", "s"), (1, "a b", "s")])).count() == 2
 
 
+def test_repeated_rows_and_ids(documents):
+    base = text(0, 100)
+    near, far = edited(base, 1, 3), edited(base, 2, 9)
+    rows = [(5, base), (5, base), (5, base.upper()), (6, far), (6, far), (7, near), (7, text(3)), (8, text(3)),
+            (8, text(4)), (3, edited(text(4), 5, 1)), (None, base), (None, text(9)), (9, text(9))]
+    found = jaccard_join.linked_documents(documents([(i, t, "s") for i, t in rows])).collect()
+    keyed = {k: t for k, (i, t) in enumerate(rows) if i is not None}  # each row on its own
+    linked = {k: lowest for k, (_, lowest) in components(keyed).items()}
+    members = {}
+    for k, lowest in linked.items():
+        members.setdefault(lowest, []).append(rows[k][0])
+    expected = [(rows[k][0], min(members[lowest])) for k, lowest in linked.items()]
+    assert sorted((r["doc_id"], r["component_id"]) for r in found if r["doc_id"]) == sorted(expected)
+    assert sorted(r["component_id"] for r in found if not r["doc_id"]) == [5, 9]
+
+
 def test_linked_pairs_of_random_sets():
     r = np.random.default_rng(1)
     for _ in range(30):
