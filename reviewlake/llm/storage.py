@@ -21,12 +21,12 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
+def stored(frame: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``frame`` to the shared folder and read it back: what follows neither repeats its
     work nor depends on the executors that did it."""
     spark = frame.sparkSession
     path = shared_folder(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

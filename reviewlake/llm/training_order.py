@@ -66,9 +66,8 @@ def write_training_order(
 
     An end-of-text id follows each document, also an empty or NULL one; repeated rows are written
     as often as they occur.  The last sequence of each input partition is padded with that id.
-    ``documents`` must be read from stored files without a shuffle in between: it is encoded twice,
-    once to number the sequences and once to write them, and a partition that differs between the
-    two fails the job.  No documents give no shards.
+    The sequences are stored, compressed, before they are placed, as their number decides the order.
+    No documents give no shards.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
@@ -95,46 +94,22 @@ def write_training_order(
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, rows = TaskContext.get().partitionId(), []
-        for at, (held, _, n) in enumerate(cut(batches)):
-            rows.append((part, at, held, n))
-            if len(rows) == 4096:
-                yield pd.DataFrame(rows, columns=["part", "at", "doc_ids", "n_tokens"])
+        columns = ["part", "at", "doc_ids", "ids", "n_tokens"]
+        for at, (held, ids, n) in enumerate(cut(batches)):
+            rows.append((part, at, held, ids, n))
+            if len(rows) == 512:
+                yield pd.DataFrame(rows, columns=columns)
                 rows = []
-        yield pd.DataFrame(rows, columns=["part", "at", "doc_ids", "n_tokens"])
+        yield pd.DataFrame(rows, columns=columns)
 
-    numbered = stored(
-        documents.mapInPandas(number, "part int, at long, doc_ids array<long>, n_tokens int"),
-        "sequence-numbers",
-    )
+    sequences = "part int, at long, doc_ids array<long>, ids binary, n_tokens int"
+    numbered = stored(documents.mapInPandas(number, sequences), "sequences", compression="zstd")
     # one row for each input partition
     counts = dict(numbered.groupBy("part").agg(F.count("*")).orderBy("part").collect())
     first, total = {}, 0
     for part, n in counts.items():
         first[part], total = total, total + n
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, at, rows = TaskContext.get().partitionId(), 0, []
-        for _, ids, _ in cut(batches):
-            rows.append(ids)
-            if len(rows) == 512:
-                yield pd.DataFrame({"slot": slots(np.arange(at, at + 512) + first[part], total, key),
-                                    "ids": rows})
-                at, rows = at + 512, []
-        if at + len(rows) != counts.get(part, 0):
-            raise RuntimeError(f"input partition {part} changed between two readings")
-        if rows:
-            yield pd.DataFrame({"slot": slots(np.arange(at, at + len(rows)) + first[part], total, key),
-                                "ids": rows})
-
-    shard = F.expr(f"slot div {shard_slots}").cast("int")
-    placed = documents.mapInPandas(place, "slot long, ids binary").withColumn("shard", shard)
-    (
-        placed.repartitionById(max(1, -(-total // shard_slots)), F.col("shard"))
-        .sortWithinPartitions("shard", "slot")
-        .select("shard", F.col("ids").cast("string").alias("value"))
-        .write.partitionBy("shard").option("lineSep", SEPARATOR).text(path)
-    )
-
     @F.pandas_udf("long")
     def slot_of(index: pd.Series) -> pd.Series:
         return pd.Series(slots(index.to_numpy(), total, key))
@@ -142,12 +117,16 @@ def write_training_order(
     starts = documents.sparkSession.createDataFrame(
         list(first.items()), "part int, first long"
     )
-    manifest = (
-        numbered.join(F.broadcast(starts), "part")
-        .withColumn("slot", slot_of(F.col("first") + F.col("at")))
-        .select("slot", shard.alias("shard"), (F.col("slot") % shard_slots).alias("row"),
-                "doc_ids", "n_tokens")
+    shard = F.expr(f"slot div {shard_slots}").cast("int").alias("shard")
+    slotted = numbered.join(F.broadcast(starts), "part").withColumn("slot", slot_of(F.col("first") + F.col("at")))
+    (
+        slotted.select(shard, "slot", "ids")
+        .repartitionById(max(1, -(-total // shard_slots)), F.col("shard"))
+        .sortWithinPartitions("shard", "slot")
+        .select("shard", F.col("ids").cast("string").alias("value"))
+        .write.partitionBy("shard").option("lineSep", SEPARATOR).text(path)
     )
+    manifest = slotted.select("slot", shard, (F.col("slot") % shard_slots).alias("row"), "doc_ids", "n_tokens")
     return Shards(path, sequence_tokens, manifest)
 
 
