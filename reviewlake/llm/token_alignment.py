@@ -17,6 +17,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -28,9 +29,9 @@ from reviewlake.llm.storage import read_documents, stored
 from reviewlake.llm.tokenizing import BYTE_LEVEL_PIECES, byte_ranks, spaced_parts
 
 #: Words after which a block of documents ends.
-BLOCK_WORDS = 2**20
+BLOCK_WORDS = 2**19
 #: Characters of words remembered between blocks.
-REMEMBERED_CHARACTERS = 2**24
+REMEMBERED_CHARACTERS = 2**23
 B_IDS = 2**16
 SPACE_MARK = "▁"
 
@@ -84,7 +85,7 @@ class AlignedWords(dict):
     def forget(self) -> None:
         self.clear()
         self.characters = 0
-        self.groups: list[str] = []
+        self.groups: list[bytes] = []
         self.n_a, self.n_b, self.n_groups, self.n_links, self.valid = (array("q") for _ in range(5))
         self.links = array("q")
 
@@ -96,15 +97,15 @@ class AlignedWords(dict):
         links, groups = [], []
         a_ids = self.a.encode_ordinary(" " + word) if valid else []
         if valid:
-            a_ends = np.cumsum([self.a_lengths[k] for k in a_ids]).tolist()
-            b_ends = np.cumsum([len(t) for t in b_tokens]).tolist()
+            a_ends = list(accumulate(map(self.a_lengths.__getitem__, a_ids)))
+            b_ends = list(accumulate(map(len, b_tokens)))
             found, common = overlaps(a_ends, b_ends)
             links = [a_ids[i] * B_IDS + b_ids[j] for i, j in found]
             i = j = 0
             for a_end, b_end in common:
                 groups.append(",".join(map(str, a_ids[i:a_end])) + "|" + ",".join(map(str, b_ids[j:b_end])))
                 i, j = a_end, b_end
-        self.groups.append(";".join(groups))
+        self.groups.append(";".join(groups).encode())
         self.n_a.append(len(a_ids))
         self.n_b.append(len(b_ids))
         self.n_groups.append(len(groups))
@@ -166,9 +167,9 @@ class Block:
         numbers = list(map(self.words.__getitem__, spaced_parts(text))) if text else []
         if not all(map(self.words.valid.__getitem__, numbers)):
             numbers = []
-        groups = ";".join(map(self.words.groups.__getitem__, numbers))
+        groups = b";".join(map(self.words.groups.__getitem__, numbers))
         self.doc_ids.append(doc_id)
-        self.digests.append(hashlib.sha256(groups.encode()).hexdigest() if numbers else "")
+        self.digests.append(hashlib.sha256(groups).hexdigest() if numbers else "")
         self.lengths.append(len(numbers))
         self.numbers.extend(numbers)
 
