@@ -20,12 +20,18 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    linked = stored(
-        jaccard_join.linked_documents(docs).where("doc_id <> component_id").select("doc_id"),
-        "near-duplicates",
-    )
-    return docs.join(sent_if_small(linked), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Of rows that share that id, one stays.  Rows without an id stay.
+    """
+    linked = stored(jaccard_join.linked_documents(docs), "near-duplicates")
+    gone = stored(linked.where("doc_id <> component_id").select("doc_id"), "later-copies")
+    left = docs.join(sent_if_small(gone), "doc_id", "left_anti")
+    repeated = stored(linked.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1"), "repeated-ids")
+    if repeated.isEmpty():
+        return left.select(docs.columns)
+    once = left.join(sent_if_small(repeated), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return left.join(sent_if_small(repeated), "doc_id", "left_anti").select(docs.columns).union(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +47,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, which may be never.
 
-    Rows that repeat an id are each taken as often as the one taken most.
+    Rows that repeat an id, or have none, are each taken as often as the one taken most.
     """
     copies = mixing.mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(
         F.max("copies").cast("int").alias("mixed_copies")
     )
-    taken = docs.join(sent_if_small(stored(copies, "mix")), docs["doc_id"] == F.col("mixed_id"))
+    taken = docs.join(sent_if_small(stored(copies, "mix")), docs["doc_id"].eqNullSafe(F.col("mixed_id")))
     copy = F.explode(F.sequence(F.lit(1), F.col("mixed_copies"))).alias("mixed_copy")
     return taken.select(*[docs[c] for c in docs.columns], copy).drop("mixed_copy")
 
