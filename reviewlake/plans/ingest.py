@@ -120,45 +120,32 @@ class IdempotentLoad:
 LEDGER_COLUMNS = ["name", "size", "checksum", "processed_at", "status"]
 
 
-def plan_idempotent_batch(
-    files: DataFrame,
-    ledger: DataFrame,
-    landing_rows: DataFrame,
-    current: DataFrame,
-    prune_years: bool = True,
-    staging: str | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(files to load, cleaned batch rows, rejected rows, new rows to append, stored rows
-    per batch key).
-
-    Shared by the batch job and the streaming micro-batches.  The table is read once: the
-    stored rows of every batch key are counted (``_stored``), and both the new rows and a
-    later reconciliation come from those counts.  With ``prune_years`` that count reads only
-    the stored review_year partitions the batch touches; leave it off while nothing
-    partitioned is stored.  With ``staging`` (a fresh shared folder) the counts and then
-    the new rows (an anti join against those batch-sized counts) are each written once
-    there, so later steps never read the table again and use exactly the rows appended.
-    """
+@dataclass
+class ValidatedBatch:
+    """The files to load; all their rows, cleaned; those rejected; the best row of each other key."""
+
+    files: DataFrame
+    cleaned: DataFrame
+    rejected: DataFrame
+    best: DataFrame
+
+
+def validate_batch(
+    files: DataFrame, ledger: DataFrame, landing_rows: DataFrame, staging: str
+) -> ValidatedBatch:
+    """Pick the new, valid files and clean their rows once, into ``staging`` (a fresh shared folder)."""
     load = dedup.new_files(files, ledger, (".csv",))
     batch = landing_rows.join(load.select("file_name"), "file_name", "left_semi")
-    cleaned = cleaning.clean_landing_rows(batch, keep=["file_name", "row_no"]).withColumn(
-        "_reasons", record_rejections()
+    cleaned = stage(
+        cleaning.clean_landing_rows(batch, keep=["file_name", "row_no"])
+        .withColumn("_reasons", record_rejections()),
+        f"{staging}/cleaned",
     )
     rejected = cleaned.filter(F.col("_reasons") != "").select(
         "file_name", "row_no", F.col("_reasons").alias("reasons")
     )
     accepted = cleaned.filter(F.col("_reasons") == "").drop("_reasons")
-    keys = cleaned.select(*RECORD_KEY, "review_year").distinct()
-    before = dedup.key_counts_for(current, keys, "review_year" if prune_years else None)
-    if staging:
-        before = stage(before, f"{staging}/key_counts")
-    best = dedup.keep_best_per_key(accepted)
-    new = best.join(before.select(*RECORD_KEY), RECORD_KEY, "left_anti").select(
-        *LOADED_SCHEMA.fieldNames()
-    )
-    if staging:
-        new = stage(new, f"{staging}/new")
-    return load, cleaned.drop("_reasons"), rejected, new, before
+    return ValidatedBatch(load, cleaned.drop("_reasons"), rejected, dedup.keep_best_per_key(accepted))
 
 
 def ingest_idempotent(
@@ -175,22 +162,27 @@ def ingest_idempotent(
     (with ``reconciliation_location``) the per-file key reconciliation."""
     spark = table.spark
     ledger = read_ledger(spark, ledger_existing, ledger_location)
-    load, cleaned, rejected, new, before = plan_idempotent_batch(
-        files,
-        ledger,
-        landing_rows,
-        table.current(),
-        prune_years=table.exists(),
-        staging=scratch_dir(spark, "staged-load"),
+    staging = scratch_dir(spark, "staged-load")
+    batch = validate_batch(files, ledger, landing_rows, staging)
+    # The table is read once: the stored rows of each key of the batch are counted, from which come
+    # both the new rows and the reconciliation after the append.  While nothing partitioned is
+    # stored, there are no years to leave out.
+    keys = batch.cleaned.select(*RECORD_KEY, "review_year").distinct()
+    year = "review_year" if table.exists() else None
+    before = stage(dedup.key_counts_for(table.current(), keys, year), f"{staging}/key_counts")
+    new = stage(
+        batch.best.join(before.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        .select(*LOADED_SCHEMA.fieldNames()),
+        f"{staging}/new",
     )
     # a file that is loaded again after a crash replaces its own rejects
     (
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        batch.rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name").parquet(quarantine_location)
     )
     table.append(new)
     (
-        load.select(
+        batch.files.select(
             F.col("file_name").alias("name"),
             F.col("size_bytes").alias("size"),
             F.lower(F.col("etag")).alias("checksum"),
@@ -208,12 +200,12 @@ def ingest_idempotent(
         .groupBy(*RECORD_KEY)
         .agg(F.sum("_stored").alias("_stored"))
     )
-    recon = dedup.reconcile_counts(cleaned.select("file_name", *RECORD_KEY), after)
+    recon = dedup.reconcile_counts(batch.cleaned.select("file_name", *RECORD_KEY), after)
     if reconciliation_location:
         recon.withColumn("reconciled_at", F.current_timestamp()).write.mode("append").parquet(
             reconciliation_location
         )
-    return IdempotentLoad(appended=new, rejected=rejected, reconciliation=recon, files=load)
+    return IdempotentLoad(appended=new, rejected=batch.rejected, reconciliation=recon, files=batch.files)
 
 
 def load_day_by_day(

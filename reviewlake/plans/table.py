@@ -22,6 +22,7 @@ from reviewlake.session import empty_frame
 log = logging.getLogger(__name__)
 
 PARTITION_COLUMN = "review_year"
+LOAD_COLUMN = "load_id"
 SORT_COLUMNS = [PARTITION_COLUMN, *RECORD_KEY]
 
 
@@ -99,6 +100,25 @@ class ReviewTable:
         else:
             ordered.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.location)
 
+    def put_load(self, rows: DataFrame, load_id: int) -> None:
+        """Store the rows of one numbered load, in place of what an interrupted attempt at the same
+        load stored.  For tables that are filled in this way only."""
+        (
+            rows.select(*LOADED_SCHEMA.fieldNames(), F.lit(load_id).alias(LOAD_COLUMN))
+            .repartitionByRange(*SORT_COLUMNS).sortWithinPartitions(*SORT_COLUMNS)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION_COLUMN, LOAD_COLUMN).parquet(self.location)
+        )
+
+    def replace_years(self, rows: DataFrame) -> None:
+        """Replace the stored years that ``rows`` has by its rows, which must be stored elsewhere."""
+        (
+            rows.select(*LOADED_SCHEMA.fieldNames())
+            .repartitionByRange(*SORT_COLUMNS).sortWithinPartitions(*SORT_COLUMNS)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION_COLUMN).parquet(self.location)
+        )
+
     def profile(self) -> DataFrame:
         """Rows, distinct products and users, and date range already held (zeros if absent)."""
         if self.existing is None and not self.exists():

@@ -64,6 +64,18 @@ def stage(df, location: str):
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def discard(spark: SparkSession, location: str) -> None:
+    """Delete a scratch folder that this run made and no longer reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def empty_frame(spark: SparkSession, schema):
     """An empty DataFrame of ``schema`` built on the JVM side (no Python rows)."""
     from pyspark.sql import functions as F

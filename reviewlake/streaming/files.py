@@ -1,12 +1,14 @@
 """File-driven, replay-safe loads on Structured Streaming.
 
 A stream of file arrivals (a landing-folder listing or file-system events) drives
-``foreachBatch``.  Each micro-batch runs the same plan as the batch load against the table
-and ledger as earlier batches left them: skip recorded checksums, validate, quarantine,
-keep one row per record key, drop keys already stored, append, then record the files.
-Every write in a batch is idempotent: rejects go to ``batch_id=<n>`` with overwrite, and a
-replayed batch finds its rows already stored and appends nothing, so a restart from the
-checkpoint neither loses nor duplicates rows.
+``foreachBatch``.  Each micro-batch skips recorded checksums, validates, quarantines rejects and
+keeps the best version of each record key.  Keys that the table held before the stream stay as they
+are.  Of a key that the stream added itself, a later and better version replaces the stored row, so
+how files fall into batches doesn't matter.
+
+What a batch will change is stored before the table changes, and the ledger is written last.  A
+batch that was interrupted anywhere is replayed from the checkpoint: rows that it stored are found,
+and an interrupted replacement is carried out again from its stored copy.
 """
 
 from __future__ import annotations
@@ -20,12 +22,12 @@ from reviewlake.operators import dedup
 from reviewlake.plans.ingest import (
     INGEST_IDEMPOTENT_SQL,
     LEDGER_COLUMNS,
-    plan_idempotent_batch,
     read_if_exists,
+    validate_batch,
 )
 from reviewlake.plans.table import ReviewTable
-from reviewlake.schema import LOADED_SCHEMA
-from reviewlake.session import stage
+from reviewlake.schema import LOADED_SCHEMA, RECORD_KEY
+from reviewlake.session import discard, exists, scratch_dir, stage
 from reviewlake.streaming.messages import (
     IDENTITY,
     STREAM_MESSAGES_SQL,
@@ -36,6 +38,50 @@ from reviewlake.streaming.messages import (
 )
 
 
+#: What makes one version of a record better than another, greatest first.
+VERSION = ["helpful_vote", "text", "title"]
+LEDGER_SCHEMA = (
+    "name string, size long, checksum string, processed_at timestamp, status string, batch_id long"
+)
+KEY_SCHEMA = "asin string, timestamp long, user_id string"
+
+
+def _changes(table: ReviewTable, best: DataFrame, added: DataFrame | None) -> DataFrame:
+    """Rows of ``best`` that the table lacks or, with ``replaces``, that are better than the row
+    which the stream ``added`` for their key."""
+    year = "review_year" if table.exists() else None
+    held = dedup.key_counts_for(table.current(), best.select(*RECORD_KEY, "review_year"), year)
+    if added is None:
+        new = best.join(held.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        return new.select(*LOADED_SCHEMA.fieldNames(), F.lit(False).alias("replaces"))
+    ours = added.select(*RECORD_KEY).distinct()
+    others = held.select(*RECORD_KEY).join(ours, RECORD_KEY, "left_anti")
+    versions = dedup.in_partitions_of(table.stored(), best, "review_year").select(
+        *RECORD_KEY, F.struct(*VERSION).alias("stored_version")
+    )
+    return (
+        best.join(others, RECORD_KEY, "left_anti").join(versions, RECORD_KEY, "left")
+        .withColumn("replaces", F.col("stored_version").isNotNull())
+        .where(~F.col("replaces") | (F.struct(*VERSION) > F.col("stored_version")))
+        .select(*LOADED_SCHEMA.fieldNames(), "replaces")
+    )
+
+
+def _apply(table: ReviewTable, changes: DataFrame, merged: str) -> None:
+    """Append new rows; rewrite the years in which rows are replaced, by way of ``merged``."""
+    years = changes.where("replaces").select(F.col("review_year").alias("year")).distinct()
+    if years.isEmpty():
+        table.append(changes)
+        return
+    in_years = F.col("review_year").eqNullSafe(F.col("year"))  # a time without a valid date has none
+    kept = table.stored().join(F.broadcast(years), in_years, "left_semi").join(
+        changes.select(*RECORD_KEY), RECORD_KEY, "left_anti"
+    ).select(*LOADED_SCHEMA.fieldNames())
+    rewritten = changes.join(F.broadcast(years), in_years, "left_semi").drop("replaces")
+    table.replace_years(stage(kept.unionByName(rewritten), merged))
+    table.append(changes.join(F.broadcast(years), in_years, "left_anti"))
+
+
 def load_files_batch(
     table: ReviewTable,
     files: DataFrame,
@@ -43,30 +89,35 @@ def load_files_batch(
     ledger_existing: DataFrame,
     ledger_location: str,
     quarantine_location: str,
-    staging_location: str,
+    state_location: str,
     batch_id: int,
 ) -> None:
-    """Load the files of one micro-batch (see module notes).  Intermediate results go to
-    ``<staging_location>/batch_id=<n>``, replaced if the batch is replayed."""
+    """Load the files of one micro-batch (see module notes).
+
+    ``state_location`` keeps the keys that each batch added and the years that it rewrote.  Only one
+    stream at a time may write to the table.
+    """
     spark = table.spark
-    staging = f"{staging_location}/batch_id={batch_id}"
+    merged = f"{state_location}/merged/batch_id={batch_id}"
+    if exists(spark, f"{merged}/_SUCCESS"):
+        table.replace_years(spark.read.schema(LOADED_SCHEMA).parquet(merged))
     # a replayed batch does not count the files that it recorded itself as known
     ledger = ledger_existing.select(*LEDGER_COLUMNS)
-    recorded = read_if_exists(spark, ledger_location)
+    recorded = read_if_exists(spark, ledger_location, LEDGER_SCHEMA)
     if recorded is not None:
         others = recorded.where(F.col("batch_id") != batch_id)
         ledger = ledger.unionByName(others.select(*LEDGER_COLUMNS))
-    load, _, rejected, new, _ = plan_idempotent_batch(
-        files,
-        ledger,
-        rows_for(files),
-        table.current(),
-        prune_years=table.exists(),
-        staging=staging,
-    )
-    load = stage(load, f"{staging}/files")
-    rejected.write.mode("overwrite").parquet(f"{quarantine_location}/batch_id={batch_id}")
-    table.append(new)
+
+    staging = scratch_dir(spark, "staged-batch")
+    batch = validate_batch(files, ledger, rows_for(files), staging)
+    load = stage(batch.files, f"{staging}/files")
+    batch.rejected.write.mode("overwrite").parquet(f"{quarantine_location}/batch_id={batch_id}")
+    keys = f"{state_location}/added"
+    best = stage(batch.best.select(*LOADED_SCHEMA.fieldNames()), f"{staging}/best")
+    changes = stage(_changes(table, best, read_if_exists(spark, keys, KEY_SCHEMA)), f"{staging}/changes")
+    if not exists(spark, f"{keys}/batch_id={batch_id}/_SUCCESS"):
+        changes.select(*RECORD_KEY).write.mode("overwrite").parquet(f"{keys}/batch_id={batch_id}")
+    _apply(table, changes, merged)
     load.select(
         F.col("file_name").alias("name"),
         F.col("size_bytes").alias("size"),
@@ -76,6 +127,7 @@ def load_files_batch(
     ).select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(
         f"{ledger_location}/batch_id={batch_id}"
     )
+    discard(spark, staging)
 
 
 def stream_file_loads(
@@ -105,7 +157,7 @@ def stream_file_loads(
             ledger_existing,
             ledger_location,
             quarantine_location,
-            f"{checkpoint}/staged",
+            f"{checkpoint}/loads",
             batch_id,
         )
 
@@ -152,7 +204,7 @@ def stream_event_loads(
             ledger_existing,
             ledger_location,
             quarantine_location,
-            f"{checkpoint}/staged",
+            f"{checkpoint}/loads",
             batch_id,
         )
 
