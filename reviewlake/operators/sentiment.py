@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import is_blank
 from reviewlake.operators.trends import terms
+from reviewlake.session import scratch_dir
 
 # Hashed word features; memory on the driver grows with this, not with the reviews.
 FEATURES = 1 << 16
@@ -34,7 +35,11 @@ def sentiment_model(reviews: DataFrame) -> DataFrame:
     if len(kinds) < 2:
         probability = F.lit(kinds[0] if kinds else 0.5)
         return kept.select(*columns, probability.alias("positive_probability"))
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(taught)
+    # A fitted model refers to its session, which cannot be sent to executors once any job in it has
+    # used an Observation.  A stored one does not.
+    path = scratch_dir(reviews.sparkSession, "sentiment-model")
+    LogisticRegression(maxIter=50, regParam=0.01).fit(taught).save(path)
+    model = LogisticRegressionModel.load(path)
     return model.transform(features).select(
         *columns, vector_to_array("probability")[1].alias("positive_probability")
     )

@@ -14,6 +14,8 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from reviewlake import jobs
 from reviewlake.operators import trends
@@ -79,6 +81,11 @@ def test_forecast_repeats_the_year_with_its_growth(spark):
     assert trends.review_forecast(reviews.limit(0)).collect() == []
 
 
+def test_sentiment_after_an_observed_job(spark):
+    spark.range(3).observe(Observation("rows"), F.count("*")).collect()
+    assert jobs.sentiment_model(spark, tables_dir("odd")).collect()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_sentiment_beats_the_share_of_positive_reviews(spark, folder):
     got = jobs.sentiment_model(spark, tables_dir(folder)).collect()
