@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators import analytics, cleaning, dedup, insights, legacy, monitoring
-from reviewlake.operators import sentiment, trends, validation
+from reviewlake.operators import overlap, sentiment, trends, validation
 from reviewlake.plans import exports, ingest
+from reviewlake.plans import reviewer_reach as reach
 from reviewlake.plans.table import ReviewTable, existing_data_profile
 from reviewlake.schema import LOADED_SCHEMA, REVIEW_COLUMNS, TABLE_NAMES
 from reviewlake.session import scratch_dir
@@ -293,6 +294,11 @@ def dedup_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def overlapping_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files of which another file holds a tenth of the records or more."""
+    return overlap.overlapping_files(_landed(spark, tables_dir))
+
+
 def source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and header columns of each landed CSV file."""
     return dedup.source_profile(read_table(spark, tables_dir, "landing_files"))
@@ -490,6 +496,13 @@ def materialized_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.store_rollup(_reviews(spark, tables_dir), scratch_dir(spark, "rollup"), name)
 
 
+def reviewer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reviewers per product, month, quarter and year, from stored monthly summaries."""
+    location = scratch_dir(spark, "reviewer-summaries")
+    reach.add_reviews(_reviews(spark, tables_dir), location)
+    return reach.reviewer_reach(reach.read_summaries(spark, location))
+
+
 def external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored review files declared as a typed external table."""
     suffix = uuid.uuid4().hex[:10]
