@@ -21,12 +21,15 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(frame: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+def stored(frame: DataFrame, label: str, zstd_level: int | None = None) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back: what follows neither repeats its
-    work nor depends on the executors that did it."""
+    work nor depends on the executors that did it.  ``zstd_level`` asks for more compression."""
     spark = frame.sparkSession
     path = shared_folder(spark, label)
-    frame.write.parquet(path, compression=compression)
+    writer = frame.write
+    if zstd_level:
+        writer = writer.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": str(zstd_level)})
+    writer.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ that stopped goes on at any slot by seeking to it.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -103,7 +104,7 @@ def write_training_order(
         yield pd.DataFrame(rows, columns=columns)
 
     sequences = "part int, at long, doc_ids array<long>, ids binary, n_tokens int"
-    numbered = stored(documents.mapInPandas(number, sequences), "sequences", compression="zstd")
+    numbered = stored(documents.mapInPandas(number, sequences), "sequences", zstd_level=9)
     # one row for each input partition
     counts = dict(numbered.groupBy("part").agg(F.count("*")).orderBy("part").collect())
     first, total = {}, 0
@@ -117,13 +118,16 @@ def write_training_order(
     starts = documents.sparkSession.createDataFrame(
         list(first.items()), "part int, first long"
     )
+    # sequences are compressed while they are shuffled
+    smaller = F.pandas_udf(lambda ids: ids.map(lambda b: zlib.compress(b, 1)), "binary")
+    restored = F.pandas_udf(lambda ids: ids.map(zlib.decompress), "binary")
     shard = F.expr(f"slot div {shard_slots}").cast("int").alias("shard")
     slotted = numbered.join(F.broadcast(starts), "part").withColumn("slot", slot_of(F.col("first") + F.col("at")))
     (
-        slotted.select(shard, "slot", "ids")
+        slotted.select(shard, "slot", smaller("ids").alias("ids"))
         .repartitionById(max(1, -(-total // shard_slots)), F.col("shard"))
         .sortWithinPartitions("shard", "slot")
-        .select("shard", F.col("ids").cast("string").alias("value"))
+        .select("shard", restored("ids").cast("string").alias("value"))
         .write.partitionBy("shard").option("lineSep", SEPARATOR).text(path)
     )
     manifest = slotted.select("slot", shard, (F.col("slot") % shard_slots).alias("row"), "doc_ids", "n_tokens")
