@@ -1,5 +1,7 @@
 """Main text of pages made up for these tests."""
 
+import time
+
 import pytest
 
 from reviewlake.llm.html_text import extract_main_text, main_text
@@ -52,3 +54,23 @@ def test_rows(spark):
     found = sorted(tuple(r) for r in extract_main_text(pages).collect())
     assert found == [(1, "u", PROSE, len(PROSE))] * 2 + [(2, None, "", 0)]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_scores_decide_inside_and_outside_the_article():
+    links = "".join(f"<li><a href=/{k}>Another story, number {k}.</a></li>" for k in range(5))
+    page = f"""<div class=lead><p>{PROSE}</p></div><article><p>{PROSE}</p><ul>{links}</ul><h2>After</h2>
+    <table><tr><td>12</td></tr></table></article><div><b>Top</b></div>"""
+    assert main_text(page) == f"{PROSE}\n{PROSE}\nAfter\n12"
+
+
+def test_inside_lines():
+    page = f"""<p>{PROSE} super<wbr>cali<img src=x>fragil <span class="advert">Buy <span>now</span>!</span>istic
+    <span class=ad>never closed<p>{PROSE}"""
+    assert main_text(page) == f"{PROSE} supercalifragil istic\n{PROSE}"
+
+
+@pytest.mark.parametrize("damage", ["<a ", "<p title=\" ", "<div>a", "<center>", "<div class=ad>x", "<a \">\" ", "</x><i>"])
+def test_damaged_pages_take_linear_time(damage):
+    began = time.process_time()
+    main_text(damage * (1_000_000 // len(damage)) + "'")
+    assert time.process_time() - began < 20
