@@ -3,7 +3,8 @@
 Texts become templates: numbers, capitalised names and units of measure turn into typed
 placeholders.  Windows of five template words are joined by hash.  A document holds an item when it
 has three quarters of the item's windows and, over these, the values behind the placeholders map
-consistently from the item's to the document's.
+one to one from the item's to the document's.  An item of hardly more than placeholders, such as a
+list of numbers, fits any other list: it must be found word for word.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ UNITS = (
 )
 
 
+#: Words that stood behind a placeholder: numbers and capitalised names.
+VALUE = r"[0-9]|^\p{Lu}\p{Ll}++[.,;:!?)]*$"
+
+
 def template(text: F.Column) -> F.Column:
     """The text with typed placeholders, in lower case; every word stays one word."""
     text = F.regexp_replace(text, r"(?<!\S)[-+$€£]?[0-9]++(?:[.,:/][0-9]++)*+%?(?=[\s.,;:!?)]|$)", "\u0001n")
@@ -93,10 +98,11 @@ def _slots(frame: DataFrame, key: str, side: str) -> DataFrame:
 def _consistency(
     documents: DataFrame, items: DataFrame, found: DataFrame, wanted: DataFrame
 ) -> DataFrame:
-    """For each candidate pair, how far every word of the item stands for one word of the document.
+    """For each candidate pair, how far the item's values and the document's stand for each other.
 
-    A word of the item that meets several words of the document counts with the most frequent.
-    A pair with three quarters of these windows alike word for word is consistent.
+    A value that meets several others counts with the most frequent; of the item's values and the
+    document's, the less consistent side counts.  A pair with three quarters of these windows alike
+    word for word is consistent; other pairs are not if the item has fewer than five literal words.
     """
     ids = sent_if_small(stored(found.select("doc_id").distinct(), "item-documents"))
     in_items = _slots(items, "item_id", "own")
@@ -126,17 +132,31 @@ def _consistency(
         .select("doc_id", "item_id", "best.place.own", "best.place.theirs", "literal")
     )
     literal = met.groupBy("doc_id", "item_id").agg(F.avg("literal").alias("literal"))
+    form = words(template(F.col("text")))
+    n_plain = F.size(F.filter(form, lambda w: ~w.startswith("\u0001")))
+    plain = items.groupBy("item_id").agg(F.max(n_plain >= WINDOW).alias("has_plain"))
     pairs = met.select(
         "doc_id", "item_id", F.explode(F.arrays_zip("own", "theirs")).alias("pair")
-    ).where("pair.own IS NOT NULL")
+    ).where(F.col("pair.own").rlike(VALUE) | (F.lower("pair.own") != F.lower("pair.theirs")))
+    pairs = pairs.groupBy("doc_id", "item_id", "pair").agg(F.count("*").alias("n"))
+    sides = pairs.select(
+        "doc_id", "item_id", "n",
+        F.explode(F.array(
+            F.struct(F.lit("own").alias("side"), F.col("pair.own").alias("value")),
+            F.struct(F.lit("theirs").alias("side"), F.col("pair.theirs").alias("value")),
+        )).alias("of"),
+    )
+    mapped = (
+        sides.groupBy("doc_id", "item_id", "of").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+        .groupBy("doc_id", "item_id", "of.side").agg((F.sum("most") / F.sum("n")).alias("consistency"))
+        .groupBy("doc_id", "item_id").agg(F.min("consistency").alias("consistency"))
+    )
     return (
-        pairs.groupBy("doc_id", "item_id", "pair").agg(F.count("*").alias("n"))
-        .groupBy("doc_id", "item_id", "pair.own").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-        .groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("n")).alias("consistency"))
-        .join(literal, ["doc_id", "item_id"])
+        literal.join(mapped, ["doc_id", "item_id"], "left").join(plain, "item_id")
         .select(
             "doc_id", "item_id",
-            F.when(F.col("literal") >= LEAST_SHARE, 1.0).otherwise(F.col("consistency")).alias("consistency"),
+            F.when(F.col("literal") >= LEAST_SHARE, 1.0).when(~F.col("has_plain"), 0.0)
+            .otherwise(F.coalesce("consistency", F.lit(1.0))).alias("consistency"),
         )
     )
 

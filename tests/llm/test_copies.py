@@ -135,8 +135,7 @@ def test_contaminated(spark, documents):
              15: f"x {rows[1][1]}", 16: text(2, 12), 17: "only three words", 18: mixed}
     found = {(r["doc_id"], r["item_id"]): r["consistency"] for r in
              decontamination.contaminated(documents(texts), items).collect()}
-    assert found.keys() - {(18, 1)} == {(10, 1), (11, 1), (15, 2), (17, 5)}
-    assert found[11, 1] == 1.0 > found.get((18, 1), 0.0)
+    assert found == {(10, 1): 1.0, (11, 1): 1.0, (15, 2): 1.0, (17, 5): 1.0}
     assert decontamination.contaminated(documents({}), items).count() == 0
     assert decontamination.contaminated(documents(texts), items.limit(0)).count() == 0
 
@@ -150,3 +149,13 @@ def test_items_with_runs_of_numbers_and_names(spark, documents):
     found = {(r["doc_id"], r["item_id"]): r["consistency"] for r in
              decontamination.contaminated(documents(texts), items).collect()}
     assert found == {(10, 1): 1.0, (11, 2): 1.0, (12, 1): 1.0}
+
+
+def test_lists_of_values_and_merged_values(spark, documents):
+    question = "Anna has 12 apples and gives 5 apples to Bert before Anna walks 3 km home again"
+    merged = "Carl has 7 apples and gives 7 apples to Carl before Carl walks 7 km home again"
+    items = spark.createDataFrame([(1, "5 3 9 1 7 2 8 4 6 0"), (2, question)], "item_id long, text string")
+    texts = {10: "results table " + " ".join(map(str, range(11, 22))), 11: f"{text(1)} 5 3 9 1 7 2 8 4 6 0 {text(2)}",
+             12: f"{text(3)} {merged} {text(4)}"}
+    found = decontamination.contaminated(documents(texts), items).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(11, 1)]
