@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.operators import analytics, cleaning, dedup, insights, legacy, monitoring
+from reviewlake.operators import analytics, cleaning, dedup, differences, insights, legacy, monitoring
 from reviewlake.operators import overlap, sentiment, trends, validation
 from reviewlake.plans import exports, ingest
 from reviewlake.plans import reviewer_reach as reach
@@ -340,6 +340,11 @@ def reconcile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.reconcile(_cleaned_batch(spark, tables_dir), _reviews(spark, tables_dir))
 
 
+def load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record keys that the replay-safe load added to the stored reviews, removed or changed."""
+    return differences.changed_keys(_reviews(spark, tables_dir), ingest_idempotent(spark, tables_dir))
+
+
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The integrity rules each landed row breaks."""
     return validation.validate_records(_landed(spark, tables_dir))
@@ -581,6 +586,18 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/alerts").drop("batch_id")
 
 
+def unusual_product_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a product's streamed reviews departed from its own last week."""
+    from reviewlake.streaming import product_watch
+    from reviewlake.streaming.sources import table_stream
+
+    root = scratch_dir(spark, "product-watch")
+    product_watch.watch_products(
+        table_stream(spark, tables_dir, "review_messages"), f"{root}/days", f"{root}/alerts", f"{root}/checkpoint"
+    )
+    return spark.read.parquet(f"{root}/alerts")
+
+
 def _file_stream_job(spark: SparkSession, tables_dir: str, label: str, events: bool) -> DataFrame:
     from reviewlake.streaming import files as file_streams
     from reviewlake.streaming.sources import table_stream
