@@ -56,9 +56,12 @@ class ConversionResult:
 def convert_jsonl_to_csv(lines: DataFrame, csv_dir: str) -> ConversionResult:
     """Convert legacy JSON lines to one CSV folder with a header (replacing the target).
 
-    The row count comes from an ``Observation`` on the write itself, not a second pass.
+    Lines are parsed once, into a staged table: the CSV is written from its rows, and ``converted``
+    is the same rows with their file and line number.  The row count comes from an ``Observation``
+    on the write itself, not a further pass.
     """
-    converted = legacy.convert_lines(lines)
+    staging = scratch_dir(lines.sparkSession, "converted-lines")
+    converted = stage(legacy.convert_lines(lines), f"{staging}/rows")
     obs = Observation("converted")
     (
         converted.select(*LEGACY_COLUMNS)
