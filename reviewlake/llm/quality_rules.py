@@ -2,17 +2,21 @@
 
 Likeness is the log-likelihood ratio of a document's hashed n-grams between two multinomials, one
 of trusted documents and one of the whole corpus, divided by the number of n-grams.  The n-grams
-are the words cut into pairs of characters, so every character counts, also in words never seen.
+are the pairs of neighbouring characters at every position of a word, and its last character alone,
+so every character counts with both neighbours, also in words never seen.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm.arrays import paired, words
 from reviewlake.llm.storage import read_documents
 
+#: A power of two.
 BUCKETS = 8192
 #: Trusted documents that the target is estimated from, at most.
 TRUSTED_DOCUMENTS = 20_000
@@ -23,10 +27,13 @@ FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
 
-def _buckets(text: F.Column) -> F.Column:
-    # the last character of a word of odd length stands alone
-    pairs = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]{1,2}"), F.lit(0))
-    return F.transform(pairs, lambda p: F.pmod(F.xxhash64(p), F.lit(BUCKETS)).cast("int"))
+def _pairs(text: F.Column) -> F.Column:
+    # the pair is looked ahead at, and one character taken, so that pairs overlap
+    return F.regexp_extract_all(text, F.lit(r"(?=(\S\S?))\S"), F.lit(1))
+
+
+def _bucket(pair: F.Column) -> F.Column:
+    return F.hash(pair).bitwiseAND(BUCKETS - 1)
 
 
 def likeness_table(documents: DataFrame, trusted: DataFrame) -> list[float]:
@@ -36,21 +43,28 @@ def likeness_table(documents: DataFrame, trusted: DataFrame) -> list[float]:
     bounds it.  Every bucket has one pseudo-count, shared out as in the corpus for the target.
     """
     marks = F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct())
-    counts = (
+    # words repeat a lot: each is taken apart once, with the number of its occurrences
+    of_words = (
         documents.select("doc_id", "text")
         .join(marks, "doc_id", "left")
-        .select("trusted", F.explode_outer(_buckets(F.col("text"))).alias("bucket"))
-        .where("bucket IS NOT NULL")
-        .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted"))
+        .select("trusted", F.explode(words(F.col("text"))).alias("word"))
+        .groupBy("word").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted"))
+    )
+    counts = (
+        of_words.select("n", "n_trusted", F.explode(_pairs(F.col("word"))).alias("pair"))
+        .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"))
+        .groupBy(_bucket(F.col("pair")).alias("bucket")).agg(F.sum("n"), F.sum("n_trusted"))
     )
-    all_buckets = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    totals = counts.agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted")).first()
-    n, n_trusted = (totals["n"] or 0) + BUCKETS, totals["n_trusted"] or 0
-    share = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(n))
-    # the corpus has the weight of one pseudo-count a bucket in the target
-    target = (F.coalesce("n_trusted", F.lit(0)) + share * BUCKETS) / F.lit(float(n_trusted + BUCKETS))
-    rows = all_buckets.join(counts, "bucket", "left").select("bucket", F.log(target / share))
-    return [value for _, value in sorted(rows.collect())]
+    found = {bucket: (n, n_trusted) for bucket, n, n_trusted in counts.collect()}
+    total = sum(n for n, _ in found.values()) + BUCKETS
+    total_trusted = sum(n for _, n in found.values()) + BUCKETS
+    table = []
+    for bucket in range(BUCKETS):
+        n, n_trusted = found.get(bucket, (0, 0))
+        share = (n + 1) / total
+        # the corpus has the weight of one pseudo-count a bucket in the target
+        table.append(math.log((n_trusted + share * BUCKETS) / total_trusted / share))
+    return table
 
 
 def quality_rules(documents: DataFrame, table: list[float]) -> DataFrame:
@@ -63,7 +77,7 @@ def quality_rules(documents: DataFrame, table: list[float]) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
-    ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in table)), ",").cast("array<float>")
+    ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in table)), ",").cast("array<double>")
 
     frame = documents.select(
         "doc_id",
@@ -71,16 +85,16 @@ def quality_rules(documents: DataFrame, table: list[float]) -> DataFrame:
         F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         lines.alias("lines"),
-        _buckets(text).alias("buckets"),
+        _pairs(text).alias("pairs"),
     )
     frame = frame.withColumns({
         "n_words": F.size("words").cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "h1": F.transform("words", lambda w: F.xxhash64(w)),
         "likeness": F.aggregate(
-            "buckets", F.lit(0.0), lambda total, b: total + F.get(ratios, b)
-        ) / F.greatest(F.size("buckets"), F.lit(1)),
-    }).drop("words", "lines", "buckets")
+            "pairs", F.lit(0.0), lambda total, pair: total + F.get(ratios, _bucket(pair))
+        ) / F.greatest(F.size("pairs"), F.lit(1)),
+    }).drop("words", "lines", "pairs")
     # hashes of windows of two, four and eight words
     frame = frame.withColumn("h2", paired(F.col("h1"), F.col("h1"), 1)).drop("h1")
     frame = frame.withColumn("h4", paired(F.col("h2"), F.col("h2"), 2)).drop("h2")

@@ -60,6 +60,15 @@ def test_symbols_anywhere_in_words_count(documents):
     assert {r["doc_id"] for r in scored.where("kept").collect()} == good.keys()
 
 
+def test_likeness_sees_characters_at_all_positions(documents):
+    # made-up words of the same two halves: only what meets in their middle differs
+    texts = {k: "abcd " * 30 for k in range(20)} | {k: "cdab " * 30 for k in range(20, 40)}
+    frame = documents(texts)
+    table = quality_rules.likeness_table(frame, documents({k: "" for k in range(20)}))
+    likeness = {r["doc_id"]: r["likeness"] for r in quality_rules.quality_rules(frame, table).collect()}
+    assert min(likeness[k] for k in range(20)) > 0.1 + max(likeness[k] for k in range(20, 40))
+
+
 def test_classifier(spark, documents):
     texts = {k: prose(k, 5 + k) for k in range(100)} | {k: prose(k).upper().replace(" ", "!! ") for k in range(100, 200)}
     labelled = documents(texts).selectExpr("text", "int(doc_id < 100) AS label")
