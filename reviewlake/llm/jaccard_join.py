@@ -46,20 +46,28 @@ def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _signed(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, content``: the size of each document's set and a digest of it."""
+    """``doc_id, n_shingles, content, looked_up``: the size of each document's set, a digest of it,
+    and its shingles with a low hash.  These are NULL for copies within a partition, which add
+    nothing to the first one's.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = WordHashes()
+        memo, done = WordHashes(), set()
+        limit = np.uint64(LOOKED_UP * 2**64)
         for batch in _in_parts(batches):
-            sets = [np.unique(shingles(text, memo)) for text in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "n_shingles": [len(s) for s in sets],
-                "content": [_digest(s) for s in sets],
-            })
+            rows = []
+            for text in batch["text"]:
+                own = np.unique(shingles(text, memo))
+                content = _digest(own)
+                low = None if content in done else own[: np.searchsorted(own, limit)].view(np.int64)
+                done.add(content)
+                rows.append((len(own), content, low))
+            frame = pd.DataFrame(rows, columns=["n_shingles", "content", "looked_up"])
+            frame.insert(0, "doc_id", batch["doc_id"].array)
+            yield frame
 
     return documents.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, content long"
+        sign, "doc_id long, n_shingles long, content long, looked_up array<long>"
     )
 
 
@@ -67,25 +75,10 @@ def _digest(values: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(values.tobytes(), seed=len(values)) - 2**63
 
 
-def _lonely_shingles(documents: DataFrame) -> DataFrame:
+def _lonely_shingles(signed: DataFrame) -> DataFrame:
     """``content, n_alone``: how many of a set's looked-up shingles no other set has."""
-
-    def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo, done = WordHashes(), set()
-        limit = np.uint64(LOOKED_UP * 2**64)
-        for batch in _in_parts(batches):
-            rows = []
-            for text in batch["text"]:
-                own = np.unique(shingles(text, memo))
-                content = _digest(own)
-                if content not in done:  # copies within a partition add nothing
-                    done.add(content)
-                    rows.append((content, own[own < limit].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["content", "shingles"])
-
     return (
-        documents.select("text").mapInPandas(looked_up, "content long, shingles array<long>")
-        .select("content", F.explode_outer("shingles").alias("shingle")).where("shingle IS NOT NULL")
+        signed.select("content", F.explode("looked_up").alias("shingle"))
         .groupBy("shingle").agg(F.min("content").alias("content"), F.max("content").alias("last"))
         .where("content = last").groupBy("content").agg(F.count("*").alias("n_alone"))
     )
@@ -258,7 +251,7 @@ def linked_documents(documents: DataFrame) -> DataFrame:
     signed = stored(_signed(documents), "shingle-sets")
     sets = signed.where("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     candidates = stored(
-        sets.join(_lonely_shingles(documents), "content", "left")
+        sets.join(_lonely_shingles(signed), "content", "left")
         .where(100 * F.coalesce("n_alone", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles"))
         .select(F.col("first_id").alias("doc_id"), "content"),
         "candidates",

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reviewlake.llm import decontamination, jaccard_join, repeated_passages
 from reviewlake.llm.components import connected_components
@@ -56,6 +57,15 @@ def test_linked_documents(documents, monkeypatch):
     assert jaccard_join.linked_documents(documents([(1, "a b", "s"), (1, "a b", "s")])).count() == 2
 
 
+def test_texts_are_cut_into_shingles_once_unless_they_can_link(documents, spark):
+    # made-up texts that have nothing in common
+    passes = spark.sparkContext.accumulator(0)
+    read = F.udf(lambda t: passes.add(1) or t).asNondeterministic()
+    frame = documents({k: text(k) for k in range(20)}).withColumn("text", read("text"))
+    assert jaccard_join.linked_documents(frame).where("doc_id = component_id").count() == 20
+    assert passes.value == 20
+
+
 def test_repeated_rows_and_ids(documents):
     base = text(0, 100)
     near, far = edited(base, 1, 3), edited(base, 2, 9)
