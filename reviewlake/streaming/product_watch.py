@@ -9,6 +9,7 @@ when the product had no reviews for that long.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,25 +36,32 @@ PAST_SCHEMA = (
 
 
 def recent_past(past_days: int) -> Callable:
-    """A function that adds to each day of a product what its reviews were in the days before."""
+    """A function that adds to each day of a product what its reviews were in the days before.
+
+    Days without such a past are remembered, but not returned.  Most products have few reviews, so
+    the time goes into passing columns for each product: a day's number and ``FIGURES`` come as one.
+    """
 
     def add(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         known = dict(zip(state.get[0], zip(*state.get[1:]))) if state.exists else {}
-        new = pd.concat(rows).sort_values("day")
+        new = [row.tolist() for frame in rows for row in frame["figures"]]
         judged = []
-        for day, *figures in zip(*(new[c].tolist() for c in ("day", *FIGURES))):
+        for day, reviews, ratings, stars in sorted(new, key=itemgetter(0)):
+            day, figures = int(day), (int(reviews), int(ratings), stars)
             known = {d: past for d, past in known.items() if d >= day - past_days}
-            past = [sum(column) for column in zip(*known.values())] or [0, 0, 0.0]
-            judged.append((*key, day, *figures, day - min(known, default=day), *past))
-            known[day] = tuple(figures)
+            if known:
+                past = [sum(column) for column in zip(*known.values())]
+                judged.append((*key, day, *figures, day - min(known), *past))
+            known[day] = figures
         state.update((list(known), *map(list, zip(*known.values()))))
         # a day reaches this function only after it is over
         unused = (max(known) + past_days + 2) * DAY_MS
         state.setTimeoutTimestamp(max(unused, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(judged, columns=[c.split()[0] for c in PAST_SCHEMA.split(", ")])
+        if judged:
+            yield pd.DataFrame(judged, columns=[c.split()[0] for c in PAST_SCHEMA.split(", ")])
 
     return add
 
@@ -123,7 +131,8 @@ def watch_products(
     finished = messages.sparkSession.readStream.schema(days.schema).parquet(days_location)
     with_past = (
         # later files have later days only
-        finished.select("asin", F.expr(DAY).alias("day"), *FIGURES, F.col("window.end").alias("closed"))
+        finished.select("asin", F.array(*[c.cast("double") for c in (F.expr(DAY), *map(F.col, FIGURES))])
+                        .alias("figures"), F.col("window.end").alias("closed"))
         .withWatermark("closed", "0 seconds").groupBy("asin")
         .applyInPandasWithState(
             recent_past(past_days), PAST_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import json
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -81,3 +83,28 @@ def test_reasons_and_expiry(spark, tmp_path):
     state = spark.read.format("statestore").load(str(tmp_path / "checkpoint/alerts"))
     # the last day that is over is the second product's: it is still known, the first one is not
     assert [r["key"]["asin"] for r in state.collect()] == ["B"]
+
+
+def test_only_days_with_a_past_are_returned():
+    class State:
+        hasTimedOut = exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def setTimeoutTimestamp(self, timestamp):
+            self.timeout = timestamp
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+    state, add = State(), watch.recent_past(7)
+
+    def returned(*days):
+        rows = pd.DataFrame({"figures": [np.array([day, 2, 1, 5], dtype=float) for day in days]})
+        return [row for frame in add(("A",), iter([rows]), state) for row in frame.itertuples(index=False, name=None)]
+
+    # a frame for each product takes longer than its figures do
+    assert returned(10) == []
+    assert returned(13, 12) == [("A", 12, 2, 1, 5.0, 2, 2, 1, 5.0), ("A", 13, 2, 1, 5.0, 3, 4, 2, 10.0)]
+    assert returned(30) == [] and state.get[0] == [30]
