@@ -135,6 +135,18 @@ def test_passages_after_looser_variants(documents):
     assert all((r["first_word"], r["end_word"], r["similarity"]) == (60, 120, 1.0) for r in found)
 
 
+def test_documents_with_one_common_line_are_not_all_compared(documents, monkeypatch):
+    # made-up texts around one line of thirty words, which is too short for a passage
+    compared = []
+    compare = repeated_passages._compared
+    monkeypatch.setattr(repeated_passages, "_compared",
+                        lambda pairs, texts: compared.append(pairs.count()) or compare(pairs, texts))
+    line = text(1000, 30)
+    texts = {k: f"{text(k, 60)} {line} {text(k + 100, 60)}" for k in range(40)}
+    assert repeated_passages.repeated_passages(documents(texts)).count() == 0
+    assert 0 < sum(compared) < 40 * 39 / 4
+
+
 def test_contaminated(spark, documents):
     rows = [(1, "Anna has 12 apples and gives 5 apples to Bert before Anna walks 3 km home again"),
             (2, text(2, 30)), (3, None), (4, ""), (5, "only three words")]
