@@ -135,6 +135,11 @@ def test_passages_after_looser_variants(documents):
     assert all((r["first_word"], r["end_word"], r["similarity"]) == (60, 120, 1.0) for r in found)
 
 
+def test_passages_of_frequent_keys(documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP", 4)  # the places of one key take several parts
+    test_passages_after_looser_variants(documents)
+
+
 def test_documents_with_one_common_line_are_not_all_compared(documents, monkeypatch):
     # made-up texts around one line of thirty words, which is too short for a passage
     compared = []
@@ -147,6 +152,20 @@ def test_documents_with_one_common_line_are_not_all_compared(documents, monkeypa
     assert 0 < sum(compared) < 40 * 39 / 4
 
 
+def test_documents_with_a_line_just_short_of_a_passage_are_not_all_compared(documents, monkeypatch):
+    # made-up texts around one line of 46 words: with other words next to it, no two share a passage
+    compared = []
+    compare = repeated_passages._compared
+    monkeypatch.setattr(repeated_passages, "_compared",
+                        lambda pairs, texts: compared.append(pairs.count()) or compare(pairs, texts))
+    line = text(1000, 46)
+    texts = {k: f"{text(k, 60)} {line} {text(k + 100, 60)}" for k in range(40)}
+    texts |= {k: f"{text(k, 60)} {line} five more words follow here {text(k + 100, 60)}" for k in (50, 51)}
+    found = repeated_passages.repeated_passages(documents(texts)).collect()
+    assert {(r["doc_id"], r["first_word"], r["end_word"], r["other_id"]) for r in found} == {(51, 60, 111, 50)}
+    assert sum(compared) < 40 * 39 / 4
+
+
 def test_contaminated(spark, documents):
     rows = [(1, "Anna has 12 apples and gives 5 apples to Bert before Anna walks 3 km home again"),
             (2, text(2, 30)), (3, None), (4, ""), (5, "only three words")]
