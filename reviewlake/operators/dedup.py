upsert_records: pick the batch once and read only its years

Symptom: Upserts read every year of the stored table, even for a batch of one year, sorted the batch three times to pick its best rows, and could shuffle the stored rows twice before the merge.
Evidence: The plan filtered the table by a join on the year, which left out no partition; with a batch of 2023 only, the merge read all 360,000 stored rows.
Fix: The batch's best rows are stored once and give the years, the keys and the rows; the years filter the table when the query is planned, and the merged rows are staged without a sort by year.
Effect: at 1 GB of input CPU 704 -> 599 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.69 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 320 -> 177 MB; at 6 GB of input CPU 2637 -> 1715 s, shuffle 27.58 -> 21.29 GB, spill 0.00 -> 0.00 GB, read 27.74 -> 28.18 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 252 -> 143 MB; with hot keys, at 1 GB of input CPU 726 -> 711 s, shuffle 3.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.69 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 320 -> 177 MB.

@@ -180,14 +180,22 @@ def stored_keys(reviews: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:
     return reviews.select(*key).dropna(how="any", subset=key)
 
 
-def in_partitions_of(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
+def in_partitions_of(
+    stored: DataFrame, batch: DataFrame, partition_col: str, read_first: bool = False
+) -> DataFrame:
     """Stored rows in the partitions that ``batch`` has rows for, and in the NULL partition.
 
-    A timestamp without a valid date has a NULL year, which no join on equality finds.
+    A timestamp without a valid date has a NULL year, which no join on equality finds.  With
+    ``read_first`` the partitions, which are few, are read from ``batch`` at once: Spark then skips
+    the files of all others and joins nothing.  This suits a batch that is stored already.
     """
-    listed = stored.join(batch.select(partition_col).distinct(), partition_col, "left_semi")
-    unlisted = stored.where(F.col(partition_col).isNull())
-    return listed.select(*stored.columns).union(unlisted)
+    partitions = batch.select(partition_col).distinct()
+    unlisted = F.col(partition_col).isNull()
+    if read_first:
+        listed = [row[0] for row in partitions.dropna().collect()]
+        return stored.where(F.col(partition_col).isin(listed) | unlisted)
+    listed = stored.join(partitions, partition_col, "left_semi")
+    return listed.select(*stored.columns).union(stored.where(unlisted))
 
 
 def insert_new_only(

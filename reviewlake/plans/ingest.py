@@ -268,28 +268,20 @@ def read_if_exists(
 def upsert_records(table: ReviewTable, batch_rows: DataFrame, staging: str) -> DataFrame:
     """Merge a batch into the partitioned table; the incoming row wins each key conflict.
 
-    Only the review_year partitions that the batch touches are read and rewritten: the
-    merged rows of those years are staged in ``staging`` and then swapped in with a dynamic
-    partition overwrite.  Upserting the same batch twice gives the same table.
+    Only the review_year partitions that the batch touches are read and rewritten: the batch's
+    best rows and then the merged rows of those years are staged in ``staging``, and the years are
+    swapped in with a dynamic partition overwrite.  Upserting the same batch twice gives the same
+    table.
     """
-    spark = table.spark
     rank = ["helpful_vote", "text", "title", "file_name", "row_no"]
     cleaned = cleaning.clean_landing_rows(batch_rows, keep=["file_name", "row_no"])
-    incoming = dedup.keep_best_per_key(cleaned, rank).select(*LOADED_SCHEMA.fieldNames())
-    affected = dedup.in_partitions_of(table.stored(), incoming, "review_year")
-    merged = dedup.upsert(affected, incoming)
-    merged.write.mode("overwrite").partitionBy("review_year").parquet(staging)
-    (
-        spark.read.schema(LOADED_SCHEMA)
-        .parquet(staging)
-        .select(*LOADED_SCHEMA.fieldNames())
-        .repartitionByRange("review_year", *RECORD_KEY)
-        .sortWithinPartitions("review_year", *RECORD_KEY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("review_year")
-        .parquet(table.location)
+    # The batch gives the years, the keys and the rows: its best rows are picked once.
+    incoming = stage(
+        dedup.keep_best_per_key(cleaned, rank).select(*LOADED_SCHEMA.fieldNames()),
+        f"{staging}/incoming",
     )
+    affected = dedup.in_partitions_of(table.stored(), incoming, "review_year", read_first=True)
+    table.replace_years(stage(dedup.upsert(affected, incoming), f"{staging}/merged"))
     return table.stored()
 
 
