op6_source_mix: count the words of each text once

Symptom: Mixing sources spent nearly all its CPU time twice over, on two stages of the same length that both read every text.
Evidence: Ordering documents by ranges first reads all rows for a sample and then again to move them; the words were counted in both passes (31 and 30 s of task time on 0.51 GB).
Fix: Ids, sources and word counts are stored before documents are put in order, so that the sample and the order are made from that small table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 372 -> 256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1555 -> 642 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 6.16 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 256 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -69,11 +69,15 @@ def mix(documents: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHT
     """
     spark = documents.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Dividing rows by ranges reads them twice, first for a sample: texts are counted before that.
+    sizes = stored(
+        documents.select("doc_id", "source", word_count(F.col("text")).alias("size")),
+        "mixing-sizes",
+    )
     # Positions need one fixed order: it is written once.  The row number within a part of that
     # order comes from the id that Spark gives rows, so no source is gathered in one task.
     ordered = stored(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-        .repartitionByRange(parts, "source", "size", F.xxhash64("doc_id"), "doc_id")
+        sizes.repartitionByRange(parts, "source", "size", F.xxhash64("doc_id"), "doc_id")
         .sortWithinPartitions("source", "size", F.xxhash64("doc_id"), "doc_id")
         .withColumn("row", F.monotonically_increasing_id())
         .withColumn("part", F.shiftright("row", 33)),

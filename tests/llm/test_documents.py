@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlake.llm import mixing, quality_classifier, quality_rules, token_counts
 from reviewlake.llm.tokenizing import count_batch
@@ -134,3 +135,16 @@ def test_mix(documents):
     for source, target in expected.items():
         assert abs(taken[source] - target) <= 45
     assert mixing.mix(documents({})).count() == 0
+
+
+def test_mix_reads_each_text_once(spark, documents):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(text):
+        read.add(1)
+        return text
+
+    rows = documents([(k, "w " * (k % 7), "ab"[k % 2]) for k in range(200)])
+    rows = rows.withColumn("text", F.udf(noted, "string")("text"))
+    assert mixing.mix(rows).count() == 200
+    assert read.value == 200
