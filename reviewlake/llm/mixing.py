op6_source_mix: count words without trimming texts first

Symptom: After texts were read only once, counting their words was still most of the work: one stage of 37 s of task time, out of some 42 s, on 0.51 GB.
Evidence: Each text was trimmed at both ends before it was split; trimming walks over the whole text. Counting alone took a median of 13.1 CPU seconds on 0.10 GB, and 10.4 without trimming.
Fix: Texts are split as they are, and the empty pieces that white space leaves at either end are dropped.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 372 -> 256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1555 -> 642 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 6.16 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 256 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -16,15 +16,13 @@ from reviewlake.llm.storage import read_documents, stored
 WEIGHTS = (1.0, 2.0, 3.0)
 #: A source's target is at most this many times its size.
 MOST_COPIES = 3.0
-WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def word_count(text: F.Column) -> F.Column:
     """Number of runs of characters other than ASCII white space; 0 for NULL."""
-    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
-    return F.when(
-        F.length(trimmed) > 0, F.size(F.split(trimmed, "[\\x20\\x09-\\x0D]+")).cast("long")
-    ).otherwise(F.lit(0).cast("long"))
+    # white space at an end leaves an empty text there
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), "")
+    return F.size(words).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,

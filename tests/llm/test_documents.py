@@ -137,6 +137,14 @@ def test_mix(documents):
     assert mixing.mix(documents({})).count() == 0
 
 
+def test_mix_counts_words_between_ascii_white_space(documents):
+    texts = ODD | {
+        10: "\n a\x0bb\fc\rd\te \t", 11: "a\u00a0b\u2003c\x1cd\x85e", 12: "\x00 \x00", 13: "\r\n", 14: " a", 15: "a ",
+    }
+    found = {r["doc_id"]: r["size"] for r in mixing.mix(documents(texts)).collect()}
+    assert found == {k: len(WORD.findall(text or "")) for k, text in texts.items()}
+
+
 def test_mix_reads_each_text_once(spark, documents):
     read = spark.sparkContext.accumulator(0)
 
